@@ -60,12 +60,39 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df, data_dir: str, sql: str, places: int = 9):
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            v = round(v, 6)
+        out.append((v is None, str(type(v)), v if v is not None else 0))
+    return tuple(out)
+
+
+def _close(a, b, rel: float = 1e-9, abs_tol: float = 1e-8) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int, decimal.Decimal)):
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=abs_tol) or (
+            math.isnan(a) and math.isnan(float(b)))
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, want) -> tuple[bool, str]:
+    """Multiset equality of two row lists, floats compared with a tolerance."""
+    g = sorted((tuple(norm_value(v, 12) for v in r) for r in got), key=_sort_key)
+    w = sorted((tuple(norm_value(v, 12) for v in r) for r in want), key=_sort_key)
+    if len(g) != len(w):
+        gc, wc = Counter(norm_rows(got, 6)), Counter(norm_rows(want, 6))
+        return False, (f"{len(g)} rows, want {len(w)}; e.g. missing {list(wc - gc)[:3]} "
+                       f"extra {list(gc - wc)[:3]}")
+    for a, b in zip(g, w):
+        if not (len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))):
+            return False, f"first difference: got {a} want {b}"
+    return True, ""
+
+
+def assert_same_rows(df, data_dir: str, sql: str):
     """The DataFrame and the DuckDB query return the same multiset of rows."""
-    got = norm_rows(spark_rows(df), places)
-    want = norm_rows(duck_rows(data_dir, sql), places)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+    ok, why = same_rows(spark_rows(df), duck_rows(data_dir, sql))
+    assert ok, why
