@@ -41,7 +41,8 @@ def _splits(df: DataFrame, column: str, buckets: int, extra=()) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     quantiles = df.approxQuantile(column, probs, _QUANTILE_ERROR) if buckets > 1 else []
     points = sorted({float(q) for q in list(quantiles) + list(extra) if q is not None})
-    return [float("-inf")] + points + [float("inf")]
+    # Bucketizer needs at least one inner split, also for empty input.
+    return [float("-inf")] + (points or [0.0]) + [float("inf")]
 
 
 def _bucketize(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:

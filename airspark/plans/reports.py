@@ -357,7 +357,8 @@ SELECT station_code, item_code, dt, avg_val, CAST(rnk AS INTEGER) AS rank FROM (
   SELECT *, RANK() OVER (PARTITION BY station_code, item_code ORDER BY mean DESC) AS rnk FROM (
     SELECT station_code, item_code, CAST(measurement_date AS DATE) AS dt,
            {q.exact_mean('average_value')} AS avg_val,
-           CAST(SUM(average_value) AS DECIMAL(38,6)) / COUNT(average_value) AS mean,
+           SUM(CAST(average_value * 1000000 AS HUGEINT)) * CAST(1e20 AS HUGEINT)
+             // COUNT(average_value) AS mean,
            COUNT(average_value) AS n
     FROM measurement_info
     WHERE instrument_status = 0 AND station_code IS NOT NULL AND item_code IS NOT NULL
