@@ -37,6 +37,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the folders directly under ``root`` (none when it is absent)."""
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    return sorted(f"{root.rstrip('/')}/{st.getPath().getName()}"
+                  for st in fs.listStatus(jroot) if st.isDirectory())
+
+
 def committed_copies(spark: SparkSession, root: str) -> list[str]:
     """Paths of the committed copies under ``root``, oldest first."""
     fs, jroot = _fs(spark, root)
