@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airspark import schemas
-from airspark.functions import calendar_date, hour_start
+from airspark.functions import hour_start
+from airspark.operators.gaps import longest_gap
 from airspark.operators.joins import broadcast_if_bounded
 from airspark.sources.snapshots import latest_copy, write_new_copy
 from airspark.sources.tables import load_tables
@@ -360,44 +361,14 @@ def approx_reporting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_gaps(readings: DataFrame) -> DataFrame:
     """Longest stretch between consecutive distinct reading times, per station.
 
-    Step 1 orders each station's times within calendar-day buckets, giving
-    each day's first and last time and its longest inner gap (earliest on
-    ties). Step 2 orders the much smaller day summaries per station to add
-    the gaps that cross from one reporting day to the next. A day holds a
-    bounded number of readings, so no task ever has to sort a whole
-    station's history.
+    The ordering runs inside (station, day) buckets and then over the much
+    smaller day summaries (see ``airspark.operators.gaps``), so no task
+    ever sorts a whole station's history.
     """
-    rows = (readings.where(_key_not_null(["measurement_date", "station_code"]))
-            .select("station_code", "measurement_date",
-                    calendar_date("measurement_date").alias("_day")))
-    in_day = Window.partitionBy("station_code", "_day").orderBy("measurement_date")
-    gaps = (rows.withColumn("_prev", F.lag("measurement_date").over(in_day))
-            .withColumn("_len", F.timestamp_diff("MICROSECOND", F.col("_prev"),
-                                                 F.col("measurement_date"))))
-    # Longest gap first, then the earliest start: max_by over (length, -start).
-    rank_key = F.struct(F.col("_len"), (-F.unix_micros(F.col("_prev").cast("timestamp")))
-                        .alias("_neg_start"))
-    days = gaps.groupBy("station_code", "_day").agg(
-        F.min("measurement_date").alias("_first"), F.max("measurement_date").alias("_last"),
-        F.max_by(F.struct("_len", "_prev", "measurement_date"),
-                 F.when(F.col("_len") > 0, rank_key)).alias("_best"))
-    across = Window.partitionBy("station_code").orderBy("_day")
-    candidates = (days
-                  .withColumn("_prev_last", F.lag("_last").over(across))
-                  .select("station_code", F.explode(F.array(
-                      F.col("_best"),
-                      F.struct(F.timestamp_diff("MICROSECOND", F.col("_prev_last"),
-                                                F.col("_first")).alias("_len"),
-                               F.col("_prev_last").alias("_prev"),
-                               F.col("_first").alias("measurement_date")))).alias("g"))
-                  .select("station_code", "g.*")
-                  .where(F.col("_len") > 0))
-    best = candidates.groupBy("station_code").agg(F.max_by(
-        F.struct("_prev", "measurement_date", "_len"),
-        F.struct(F.col("_len"), (-F.unix_micros(F.col("_prev").cast("timestamp"))))).alias("b"))
-    return best.select("station_code", F.col("b._prev").alias("gap_start"),
-                       F.col("b.measurement_date").alias("gap_end"),
-                       (F.col("b._len") / F.lit(3_600_000_000.0)).alias("gap_hours"))
+    rows = readings.where(_key_not_null(["measurement_date", "station_code"]))
+    gap = longest_gap(rows, ["station_code"], "measurement_date")
+    return gap.select("station_code", "gap_start", "gap_end",
+                      (F.col("gap_micros") / F.lit(3_600_000_000.0)).alias("gap_hours"))
 
 
 def longest_outage_per_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from airspark.session import RECOMMENDED_CONF
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("airspark-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.driver.memory", "4g"))
+               .config("spark.driver.memory", "6g")
+               .config("spark.ui.showConsoleProgress", "false"))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Tests run without a cluster, so they name their own checkpoint folder.
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airspark-test-"))
     yield session
@@ -25,3 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="airspark-case-")
