@@ -458,3 +458,46 @@ FROM ({_NOT_GOOD}) n GROUP BY 1, 2, 3
 LABEL_COUNTS_BY_MONTH_SQL = f"""
 SELECT item_name, year_month, label, COUNT(*) AS count FROM {_VALID} v GROUP BY 1, 2, 3
 """
+
+
+# ------------------------------------------------------------ whole job
+
+def run_analysis(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Run every analysis and store its chart data under ``out_root``.
+
+    The valid readings with their labels are written once and shared by
+    the trend, correlation and weekday/weekend outputs, as one frame feeds
+    the three analyses; the forecast works on the raw readings. Returns one
+    row per stored output with its row count and location.
+    """
+    from airspark.plans import forecast
+    from airspark.sources.snapshots import write_new_copy
+
+    t = load_tables(spark, data_dir)
+    classified_path = write_new_copy(classify(t.readings, t.items),
+                                     f"{out_root}/classified_readings")
+    classified = spark.read.parquet(classified_path)
+    wide = pollutant_pair_wide(t.readings, t.items)
+    monthly = station_monthly(t.readings)
+    outputs = {
+        "station_monthly_mean": monthly,
+        "station_month_grid": complete_grid(monthly, [], "station_code", "year_month",
+                                            "mean_value", 0.0),
+        "so2_no2_wide": wide,
+        "spearman_matrix_so2_no2": spearman_matrix(wide),
+        "weekend_not_good_counts": weekend_counts(classified),
+        "weekend_status_crosstab": weekend_crosstab(classified),
+        "forecast_station_109_pm25": forecast.single_series_forecast(t.readings),
+    }
+    rows = [("classified_readings", classified.count(), classified_path)]
+    for name, df in outputs.items():
+        path = write_new_copy(df, f"{out_root}/{name}")
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "output string, rows bigint, path string")
+
+
+def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis with its chart data, stored in a new folder under the shared folder."""
+    from airspark.session import job_dir
+
+    return run_analysis(spark, data_dir, job_dir(spark, "analysis"))

@@ -45,9 +45,11 @@ def build_session(master: str | None = None, app_name: str = "airspark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). A
-    session that has none, as in a local test, gets a fresh temporary folder,
-    which is set as its checkpoint folder.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``), which
+    every executor can reach. On a cluster it must be configured: a folder
+    on one machine's disk would lose its contents with that machine. Only a
+    single-machine session (``local[...]`` master) without one gets a new
+    temporary folder, as tests and trials need.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,8 +58,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="airspark-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return sc.getCheckpointDir()
 
 
