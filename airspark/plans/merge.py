@@ -38,11 +38,6 @@ def _key_complete():
     return cond
 
 
-def delivered_rows(feed: DataFrame) -> DataFrame:
-    """The good rows of a delivery, with the ``line_id`` of their line."""
-    return feedparse.good_rows(feedparse.parse_lines(feed), with_line_id=True)
-
-
 def winners(delivered: DataFrame) -> DataFrame:
     """One row per complete key of the delivery: the one from its largest ``line_id``."""
     best = (delivered.where(_key_complete())
@@ -68,10 +63,15 @@ def merge_readings(readings: DataFrame, delivered: DataFrame) -> DataFrame:
 def staged_delivery(spark: SparkSession, feed: DataFrame) -> DataFrame:
     """The delivery's good rows, parsed once and written to the shared folder.
 
-    Both the winners and the rows with incomplete keys are read from this
-    copy, so the lines are parsed a single time.
+    All parsed lines are written and the good ones are picked when reading
+    the copy back, where the test on ``reason`` becomes a scan filter;
+    filtering before the write would copy the whole parse expression into
+    the filter. Both the winners and the rows with incomplete keys are read
+    from this copy, so the lines are parsed a single time.
     """
-    return spark.read.parquet(write_new_copy(delivered_rows(feed), job_dir(spark, "delivered")))
+    parsed = spark.read.parquet(write_new_copy(feedparse.parse_lines(feed),
+                                               job_dir(spark, "delivered")))
+    return feedparse.good_rows(parsed, with_line_id=True)
 
 
 def merge_feed(spark: SparkSession, readings: DataFrame, feed: DataFrame, root: str) -> str:
