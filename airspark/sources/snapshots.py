@@ -37,6 +37,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_subfolders(spark: SparkSession, root: str) -> list[str]:
     """Paths of the folders directly under ``root`` (none when it is absent)."""
     fs, jroot = _fs(spark, root)

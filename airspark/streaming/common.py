@@ -15,21 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airspark.sources.snapshots import committed_copies, list_subfolders, write_new_copy
+from airspark.sources.snapshots import (committed_copies, is_folder, list_subfolders,
+                                        write_new_copy)
 
 BATCH_PREFIX = "batch-"
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema,
                  files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table inside ``folder``, a few files per micro-batch.
+    """Stream the Parquet files of one table, a few files per micro-batch.
 
-    Matches the file ``<table>.parquet`` and files ``<table>-*.parquet``
-    delivered later, in any subfolder.
+    When ``<folder>/<table>.parquet`` is a folder (a table written by
+    Spark), its part files are streamed in the order they arrive.
+    Otherwise ``folder`` holds the table as files named ``<table>.parquet``
+    or ``<table>-*.parquet``, delivered over time, in any subfolder.
     """
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet")
+    reader = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", files_per_batch))
+    table_folder = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, table_folder):
+        return reader.parquet(table_folder)
+    return (reader.option("pathGlobFilter", f"{table}*.parquet")
             .option("recursiveFileLookup", "true")
             .parquet(folder))
 
