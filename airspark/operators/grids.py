@@ -1,22 +1,20 @@
 """Completing a long table to a full row-by-column grid.
 
-A heatmap needs every (row label, column label) cell, with a fill value
-where the data has none. Spark's pivot would do this but launches a job to
-find the column labels and makes one column per label. Here the column
-labels of each panel are gathered once (their number is bounded by a
-calendar span, and checked), then every row label of the panel is paired
-with its panel's labels through an array explode, and the data joins back.
+A heatmap needs every (row label, column label) cell of a panel, with a
+fill value where the data has none. The column labels of each panel are
+gathered by an aggregation into one sorted array per panel (months, so the
+array grows with the calendar span, not with the data), joined to the
+panel's row labels, and exploded; the data then joins back on the full key.
+Nothing passes through the driver, and the output has exactly the grid's
+rows.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of (panel, column label) pairs a grid may have.
-MAX_GRID_COLUMNS = 100_000
+from airspark.operators.joins import broadcast_if_bounded
 
 
 def complete_grid(df: DataFrame, panels: list[str], row: str, column: str,
@@ -25,33 +23,23 @@ def complete_grid(df: DataFrame, panels: list[str], row: str, column: str,
 
     Within a panel, the row labels and column labels are those present in
     ``df`` for that panel. A present cell whose value is NULL also gets
-    ``fill``.
+    ``fill``. Panel keys are compared NULL-safe.
     """
-    labels = (df.select(*panels, column).distinct()
-              .limit(MAX_GRID_COLUMNS + 1).collect())
-    if len(labels) > MAX_GRID_COLUMNS:
-        raise ValueError(f"grid has more than {MAX_GRID_COLUMNS} column labels")
-    by_panel: dict[tuple, list] = defaultdict(list)
-    for r in labels:
-        by_panel[tuple(r[p] for p in panels)].append(r[column])
-    rows = df.select(*panels, row).distinct()
-    if panels:
-        choice = None
-        for key, cols in by_panel.items():
-            match = None
-            for p, k in zip(panels, key):
-                cond = F.col(p).isNull() if k is None else (F.col(p) == F.lit(k))
-                match = cond if match is None else (match & cond)
-            arr = F.array(*[F.lit(c) for c in sorted(cols, key=lambda c: (c is None, c))])
-            choice = F.when(match, arr) if choice is None else choice.when(match, arr)
-        label_array = choice if choice is not None else F.array()
-    else:
-        cols = by_panel.get((), [])
-        label_array = F.array(*[F.lit(c) for c in sorted(cols, key=lambda c: (c is None, c))])
-    grid = rows.select(*panels, row, F.explode(label_array).alias(column))
-    keys = [*panels, row, column]
-    data = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                     F.col(value).alias("_value"))
+    panel_cols = [F.col(p) for p in panels] or [F.lit(0).alias("_panel")]
+    panel_names = panels or ["_panel"]
+    labels = (df.groupBy(*panel_cols)
+              .agg(F.array_sort(F.collect_set(column)).alias("_labels")))
+    rows = df.select(*panel_cols, row).distinct()
+    labels = labels.select(*[F.col(p).alias(f"_l{i}") for i, p in enumerate(panel_names)],
+                           "_labels")
+    on = [F.col(p).eqNullSafe(F.col(f"_l{i}")) for i, p in enumerate(panel_names)]
+    grid = (rows.join(broadcast_if_bounded(labels), on, "inner")
+            .select(*panel_names, row, F.explode("_labels").alias(column)))
+    keys = [*panel_names, row, column]
+    data = df.select(*panel_cols, row, column, value)
+    data = data.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                       F.col(value).alias("_value"))
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     joined = grid.join(data, cond, "left")
-    return joined.select(*keys, F.coalesce(F.col("_value"), F.lit(fill)).alias(value))
+    return joined.select(*[k for k in keys if k != "_panel"],
+                         F.coalesce(F.col("_value"), F.lit(fill)).alias(value))
