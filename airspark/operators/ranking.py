@@ -29,6 +29,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airspark.session import shared_dir
+
 # Split points used to spread exact ranking over tasks.
 RANK_BUCKETS = 512
 # Quantile buckets used by the approximate correlation.
@@ -36,25 +38,45 @@ APPROX_BUCKETS = 4096
 _QUANTILE_ERROR = 1e-4
 
 
-def _splits(df: DataFrame, column: str, buckets: int, extra=()) -> list[float]:
-    """Sorted distinct split points for Bucketizer, open at both ends."""
-    probs = [i / buckets for i in range(1, buckets)]
-    quantiles = df.approxQuantile(column, probs, _QUANTILE_ERROR) if buckets > 1 else []
-    points = sorted({float(q) for q in list(quantiles) + list(extra) if q is not None})
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    The rank steps read their input several times (quantiles, two rank
+    columns, the final sums); reading a stored copy keeps the upstream
+    aggregation from running once per read.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _split_points(points) -> list[float]:
+    points = sorted({float(q) for q in points if q is not None})
     # Bucketizer needs at least one inner split, also for empty input.
     return [float("-inf")] + (points or [0.0]) + [float("inf")]
 
 
+def _splits_for(df: DataFrame, columns: list[str], buckets: int, extra=None) -> list[list[float]]:
+    """Bucketizer split points for each column, from one approximate-quantile job.
+
+    Only ``buckets - 1`` quantiles per column come back to the driver,
+    whatever the size of the data.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    quantiles = (df.approxQuantile(columns, probs, _QUANTILE_ERROR) if buckets > 1
+                 else [[] for _ in columns])
+    extra = extra or [() for _ in columns]
+    return [_split_points(list(q) + list(e)) for q, e in zip(quantiles, extra)]
+
+
 def _bucketize(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:
     b = Bucketizer(splits=splits, inputCol=column, outputCol=out, handleInvalid="keep")
     return b.transform(df).withColumn(out, F.col(out).cast("int"))
 
 
 def _centred_value_ranks(pairs: DataFrame, groups: list[str], column: str,
-                         weight: str, buckets: int) -> DataFrame:
+                         weight: str, splits: list[float]) -> DataFrame:
     """Exact centred mid-rank per (groups, value): rank - (n + 1) / 2."""
     values = pairs.groupBy(*groups, column).agg(F.sum(weight).alias("_cnt"))
-    splits = _splits(values, column, buckets)
     values = _bucketize(values, column, splits, "_b")
     bucket_totals = values.groupBy(*groups, "_b").agg(F.sum("_cnt").alias("_btot"))
     per_group = Window.partitionBy(*groups)
@@ -101,9 +123,10 @@ def spearman(df: DataFrame, x: str, y: str, groups=(), buckets: int = RANK_BUCKE
     true when that column holds more than one distinct value.
     """
     groups = list(groups)
-    pairs = df.groupBy(*groups, x, y).agg(F.count(F.lit(1)).alias("_w"))
-    rx = _centred_value_ranks(pairs, groups, x, "_w", buckets)
-    ry = _centred_value_ranks(pairs, groups, y, "_w", buckets)
+    pairs = _materialized(df.groupBy(*groups, x, y).agg(F.count(F.lit(1)).alias("_w")))
+    x_splits, y_splits = _splits_for(pairs, [x, y], buckets)
+    rx = _centred_value_ranks(pairs, groups, x, "_w", x_splits)
+    ry = _centred_value_ranks(pairs, groups, y, "_w", y_splits)
     ranked = pairs.join(rx, [*groups, x], "inner").join(ry, [*groups, y], "inner")
     result = _correlation_from_ranks(ranked, groups, f"_r_{x}", f"_r_{y}", "_w", keep_spread)
     if groups:
@@ -122,14 +145,15 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = APPROX_BUCKETS
     with two distinct values never collapses into one bucket and the result
     is NULL exactly when the exact coefficient is. ``pairs`` is exact.
     """
+    df = _materialized(df.select(x, y))
     bounds = df.agg(F.min(x).alias("x0"), F.max(x).alias("x1"),
                     F.min(y).alias("y0"), F.max(y).alias("y1")).first()
     if bounds["x0"] is None:
         return _correlation_from_ranks(
             df.select(F.lit(0.0).alias("_rx"), F.lit(0.0).alias("_ry"),
                       F.lit(1).alias("_w")).where(F.lit(False)), [], "_rx", "_ry", "_w")
-    xs = _splits(df, x, buckets, extra=(bounds["x0"], bounds["x1"]))
-    ys = _splits(df, y, buckets, extra=(bounds["y0"], bounds["y1"]))
+    xs, ys = _splits_for(df, [x, y], buckets,
+                         extra=[(bounds["x0"], bounds["x1"]), (bounds["y0"], bounds["y1"])])
     cells = _bucketize(_bucketize(df, x, xs, "_bx"), y, ys, "_by")
     cells = cells.groupBy("_bx", "_by").agg(F.count(F.lit(1)).alias("_w"))
 
