@@ -152,6 +152,24 @@ def cell_means(named: DataFrame) -> DataFrame:
                     mean_as_double("_s", "_n").alias("mean_value")))
 
 
+def pivot_items(readings: DataFrame, items: DataFrame, names) -> DataFrame:
+    """Valid readings from long to wide: a row per time and station, a column per pollutant name.
+
+    Repeated or conflicting readings of a cell are averaged; a missing cell
+    is NULL. The names are given, so the pivot needs no extra job to find
+    them and the schema is fixed.
+    """
+    names = list(names)
+    cells = cell_means(named_valid_readings(readings, items, names))
+    return (cells.groupBy("measurement_date", "station_code")
+            .pivot("item_name", names).agg(F.first("mean_value")))
+
+
+def complete_cases(df: DataFrame, columns) -> DataFrame:
+    """Rows with a value in every one of ``columns``."""
+    return df.dropna(how="any", subset=list(columns))
+
+
 def pollutant_pair_wide(readings: DataFrame, items: DataFrame, x: str = "SO2",
                         y: str = "NO2") -> DataFrame:
     """Valid readings of two pollutants side by side per time and station.

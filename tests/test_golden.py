@@ -128,3 +128,15 @@ def test_pivot_duplicates_are_averaged(spark):
     data = [(t, 101, 1, D("0.01"), 0), (t, 101, 1, D("0.03"), 0), (t, 101, 3, D("0.05"), 0)]
     out = rows(analysis.pollutant_pair_wide(b.readings(spark, data), b.items(spark)))
     assert out == [(t, 101, pytest.approx(0.02), pytest.approx(0.05))]
+
+
+def test_pivot_items_and_complete_cases(spark):
+    t = b.ts("2024-01-05 00:00")
+    data = [(t, 101, 1, D("0.01"), 0), (t, 101, 1, D("0.03"), 0), (t, 101, 3, D("0.05"), 0),
+            (t, 109, 1, D("0.02"), 0)]
+    wide = analysis.pivot_items(b.readings(spark, data), b.items(spark), ["SO2", "NO2", "CO"])
+    assert wide.columns == ["measurement_date", "station_code", "SO2", "NO2", "CO"]
+    got = {r[1]: tuple(r[2:]) for r in wide.collect()}
+    assert got[101] == (pytest.approx(0.02), pytest.approx(0.05), None)
+    assert got[109] == (pytest.approx(0.02), None, None)
+    assert [r[1] for r in analysis.complete_cases(wide, ["SO2", "NO2"]).collect()] == [101]
