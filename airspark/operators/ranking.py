@@ -29,7 +29,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspark.session import shared_dir
+from airspark.session import checkpointed
 
 # Split points used to spread exact ranking over tasks.
 RANK_BUCKETS = 512
@@ -38,17 +38,6 @@ APPROX_BUCKETS = 4096
 _QUANTILE_ERROR = 1e-4
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder.
-
-    The rank steps read their input several times (quantiles, two rank
-    columns, the final sums); reading a stored copy keeps the upstream
-    aggregation from running once per read.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _split_points(points) -> list[float]:
     points = sorted({float(q) for q in points if q is not None})
     # Bucketizer needs at least one inner split, also for empty input.
@@ -123,7 +112,7 @@ def spearman(df: DataFrame, x: str, y: str, groups=(), buckets: int = RANK_BUCKE
     true when that column holds more than one distinct value.
     """
     groups = list(groups)
-    pairs = _materialized(df.groupBy(*groups, x, y).agg(F.count(F.lit(1)).alias("_w")))
+    pairs = checkpointed(df.groupBy(*groups, x, y).agg(F.count(F.lit(1)).alias("_w")))
     x_splits, y_splits = _splits_for(pairs, [x, y], buckets)
     rx = _centred_value_ranks(pairs, groups, x, "_w", x_splits)
     ry = _centred_value_ranks(pairs, groups, y, "_w", y_splits)
@@ -145,7 +134,7 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = APPROX_BUCKETS
     with two distinct values never collapses into one bucket and the result
     is NULL exactly when the exact coefficient is. ``pairs`` is exact.
     """
-    df = _materialized(df.select(x, y))
+    df = checkpointed(df.select(x, y))
     bounds = df.agg(F.min(x).alias("x0"), F.max(x).alias("x1"),
                     F.min(y).alias("y0"), F.max(y).alias("y1")).first()
     if bounds["x0"] is None:

@@ -74,3 +74,15 @@ def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC so zone-less times never shift."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def checkpointed(df):
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    For small intermediate results that a plan reads several times (model
+    tables, per-series parameters, reduced pairs): later reads take the
+    stored copy instead of recomputing the upstream plan, and a lost
+    executor does not force the recomputation either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
