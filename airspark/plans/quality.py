@@ -90,40 +90,50 @@ def summary_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- reconciliation
 
-def _value_sets_summary(summary: DataFrame) -> DataFrame:
+CELL_KEY = ["measurement_date", "station_code", "pollutant"]
+
+
+def _summary_values(summary: DataFrame) -> DataFrame:
+    """Distinct (time, station, pollutant, value) of the summary's non-NULL cells."""
     cells = summary.select("measurement_date", "station_code", F.explode(F.array(*[
         F.struct(F.lit(name).alias("pollutant"), F.col(name).alias("v"))
         for name, _ in POLLUTANTS])).alias("c")).select("measurement_date", "station_code", "c.*")
-    return (cells.where(_key_not_null(["measurement_date", "station_code"]))
-            .groupBy("measurement_date", "station_code", "pollutant")
-            .agg(F.array_sort(F.collect_set("v")).alias("summary_values")))
+    return (cells.where(_key_not_null(["measurement_date", "station_code"]) & F.col("v").isNotNull())
+            .select(*CELL_KEY, "v").distinct())
 
 
-def _value_sets_readings(readings: DataFrame) -> DataFrame:
+def _reading_values(readings: DataFrame) -> DataFrame:
+    """Distinct (time, station, pollutant, value) of the readings of the six summary pollutants."""
     name_of = F.lit(None).cast("string")
     for name, code in reversed(POLLUTANTS):
         name_of = F.when(F.col("item_code") == code, F.lit(name)).otherwise(name_of)
-    return (readings.where(_key_not_null(["measurement_date", "station_code"]))
-            .withColumn("pollutant", name_of)
+    return (readings.where(_key_not_null(["measurement_date", "station_code"])
+                           & F.col("average_value").isNotNull())
+            .select("measurement_date", "station_code", name_of.alias("pollutant"),
+                    F.col("average_value").alias("v"))
             .where(F.col("pollutant").isNotNull())
-            .groupBy("measurement_date", "station_code", "pollutant")
-            .agg(F.array_sort(F.collect_set("average_value")).alias("reading_values")))
+            .distinct())
 
 
 def reading_mismatches(summary: DataFrame, readings: DataFrame) -> DataFrame:
     """Keys (time, station, pollutant) where the two deliveries hold different value sets.
 
-    Both sides aggregate to one row per key on the same hash partitioning,
-    so the full outer join adds no further shuffle.
+    Two sets differ exactly when some value lies in only one of them. Each
+    side is reduced to distinct (key, value) rows, and one hash aggregation
+    per (key, value) marks the values found on one side only. Only the keys
+    so marked (a small share) have their two sorted value lists built.
     """
+    tagged = (_summary_values(summary).withColumn("_side", F.lit(1))
+              .unionByName(_reading_values(readings).withColumn("_side", F.lit(2))))
+    per_value = tagged.groupBy(*CELL_KEY, "v").agg(F.sum("_side").alias("_sides"))
+    differing = per_value.where(F.col("_sides") != 3).select(*CELL_KEY).distinct()
+    values = per_value.join(differing, CELL_KEY, "left_semi")
     empty = F.array().cast(f"array<{schemas.VALUE.simpleString()}>")
-    joined = _value_sets_summary(summary).join(
-        _value_sets_readings(readings), ["measurement_date", "station_code", "pollutant"], "full")
-    s = F.coalesce(F.col("summary_values"), empty)
-    r = F.coalesce(F.col("reading_values"), empty)
-    return (joined.select("measurement_date", "station_code", "pollutant",
-                          s.alias("summary_values"), r.alias("reading_values"))
-            .where(~(F.col("summary_values") == F.col("reading_values"))))
+    return values.groupBy(*CELL_KEY).agg(
+        F.coalesce(F.array_sort(F.collect_list(F.when(F.col("_sides") != 2, F.col("v")))), empty)
+        .alias("summary_values"),
+        F.coalesce(F.array_sort(F.collect_list(F.when(F.col("_sides") != 1, F.col("v")))), empty)
+        .alias("reading_values"))
 
 
 def summary_reading_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
