@@ -328,7 +328,7 @@ def label_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected-result SQL
 
 _VALID = q.valid_labelled_readings()
 

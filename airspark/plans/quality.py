@@ -416,7 +416,7 @@ def write_readings_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_row_counts(spark, latest_copy(spark, root))
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------ expected-result SQL
 
 SUMMARY_FROM_READINGS_SQL = """
 WITH st AS (SELECT DISTINCT station_code, address, latitude, longitude

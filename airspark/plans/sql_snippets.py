@@ -1,6 +1,6 @@
-"""Pieces of DuckDB SQL shared by the reference queries that test the jobs.
+"""Pieces of DuckDB SQL shared by the expected-result queries that test the jobs.
 
-Each job module keeps its own reference SQL as a top-level constant; these
+Each job module keeps its own expected-result SQL as a top-level constant; these
 helpers only spell out expressions that several of them need.
 """
 

@@ -130,7 +130,7 @@ def parse_lines(feed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     so a slice of a file can be parsed with the header it lacks.
 
     The work is staged in separate projections (field text, then typed
-    values, then the verdict) so that each regular expression runs once
+    values, then the outcome) so that each regular expression runs once
     per field and the generated code stays small enough for whole-stage
     code generation.
     """
@@ -162,11 +162,11 @@ def parse_lines(feed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
                     F.concat(F.lit("expected 5 fields, found "), F.col("_nf").cast("string"))))
     for c, *_ in _FIELD_RULES:
         reason = reason.when(failed(c), F.lit(f"bad {c}"))
-    verdict = typed.select(*base, reason.alias("reason"),
+    checked = typed.select(*base, reason.alias("reason"),
                            *[F.col(f"_n_{c}") for c, *_ in _FIELD_RULES],
                            *[F.col(f"_v_{c}") for c, *_ in _FIELD_RULES])
     good = F.col("reason").isNull()
-    return verdict.select(*base, "reason", *[
+    return checked.select(*base, "reason", *[
         F.when(good & ~F.col(f"_n_{c}"), F.col(f"_v_{c}")).alias(c) for c, *_ in _FIELD_RULES])
 
 

@@ -1,4 +1,4 @@
-"""Shared test helpers: comparing Spark results with DuckDB reference SQL."""
+"""Shared test helpers: comparing Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
