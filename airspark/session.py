@@ -25,15 +25,32 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Sizing for a large cluster: input splits and post-shuffle partitions of a
+# few hundred megabytes, many shuffle partitions for adaptive execution to
+# coalesce, and skewed partitions split once they are five times the median.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "airspark",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra_conf: dict | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``cluster`` adds the sizing for large inputs (``CLUSTER_CONF``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
