@@ -102,6 +102,19 @@ def station_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_grid(monthly, [], "station_code", "year_month", "mean_value", 0.0)
 
 
+def station_month_matrix(monthly: DataFrame, fill: float = 0.0) -> DataFrame:
+    """The trend heatmap as a matrix: a row per station, a column per observed month.
+
+    Month columns are sorted; a station without a mean for a month gets
+    ``fill``. The number of columns is that of distinct months, which grows
+    with the calendar span, not with the data.
+    """
+    wide = (monthly.groupBy("station_code").pivot("year_month")
+            .agg(F.first("mean_value")))
+    months = [c for c in wide.columns if c != "station_code"]
+    return wide.select("station_code", *sorted(months)).na.fill(fill, months)
+
+
 def item_monthly(readings: DataFrame) -> DataFrame:
     """Mean valid reading and value count per station, pollutant and month."""
     return (valid_readings(readings)

@@ -53,6 +53,21 @@ def create_report_tables(spark: SparkSession, database: str | None = None) -> No
         create_table(spark, qualified(database, table), columns)
 
 
+def create_tables(spark: SparkSession, database: str | None = None) -> None:
+    """Declare the four input and three report tables; fails if one of them exists."""
+    for table in (schemas.READINGS, schemas.ITEMS, schemas.STATIONS, schemas.SUMMARY):
+        create_table(spark, qualified(database, table),
+                     [(f.name, f.dataType.simpleString())
+                      for f in schemas.SCHEMAS[table].fields], if_not_exists=False)
+    for table, columns in schemas.REPORT_TABLE_DDL.items():
+        create_table(spark, qualified(database, table), columns, if_not_exists=False)
+
+
+def create_table_as(df: DataFrame, table: str) -> None:
+    """Store ``df`` as a new table with its own column types; fails if the table exists."""
+    df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+
+
 def insert_by_name(df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table``, matching columns by name.
 

@@ -140,3 +140,13 @@ def test_pivot_items_and_complete_cases(spark):
     assert got[101] == (pytest.approx(0.02), pytest.approx(0.05), None)
     assert got[109] == (pytest.approx(0.02), None, None)
     assert [r[1] for r in analysis.complete_cases(wide, ["SO2", "NO2"]).collect()] == [101]
+
+
+def test_station_month_matrix_edge(edge):
+    readings, _, _ = edge
+    matrix = analysis.station_month_matrix(analysis.station_monthly(readings))
+    assert matrix.columns == ["station_code", "2024-01", "2024-12"]
+    got = {r[0]: tuple(r[1:]) for r in matrix.collect()}
+    assert got[109] == pytest.approx((-1.0, 20.0))
+    assert got[101] == pytest.approx((0.564, 0.0))
+    assert sum(v == 0.0 for row in got.values() for v in row) == 3

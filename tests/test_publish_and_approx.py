@@ -109,3 +109,11 @@ def test_approx_spearman_within_a_hundredth(spark, data_root):
     approx = analysis.spearman_so2_no2_approx(spark, folder).first()
     assert approx["pairs"] == exact["pairs"]
     assert abs(approx["coefficient"] - exact["coefficient"]) <= 0.01
+
+
+def test_create_tables_fails_when_one_exists(spark):
+    db = catalog.run_database(spark, "ddl_test")
+    catalog.create_tables(spark, db)
+    assert spark.catalog.tableExists(f"{db}.{schemas.COLOR_INSERT_TABLE}")
+    with pytest.raises(Exception):
+        catalog.create_tables(spark, db)
