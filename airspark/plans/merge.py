@@ -51,13 +51,25 @@ def merge_readings(readings: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Stored rows whose key matches a delivered key drop (however many there
     were); the rest keep their repeats. Delivered rows with a NULL key part
-    match nothing and are all added. The anti join broadcasts the delivered
-    keys when a bounded count allows it, else it shuffles both sides.
+    match nothing and are all added.
+
+    A delivery touches few calendar days, so the stored readings are first
+    split by those days with a broadcast join (the day list is bounded by
+    the calendar): readings of other days pass through without any shuffle,
+    and only the touched days meet the anti join against the delivered
+    keys, which is broadcast when a bounded count allows and shuffled
+    otherwise.
     """
     win = winners(delivered)
-    kept = readings.select(*COLUMNS).join(broadcast_if_bounded(win.select(*KEY)), KEY, "left_anti")
+    days = broadcast_if_bounded(
+        win.select(calendar_date("measurement_date").alias("_day")).distinct())
+    stored = readings.select(*COLUMNS).withColumn("_day", calendar_date("measurement_date"))
+    untouched = stored.join(days, "_day", "left_anti").drop("_day")
+    touched = stored.join(days, "_day", "left_semi").drop("_day")
+    kept = touched.join(broadcast_if_bounded(win.select(*KEY)), KEY, "left_anti")
     incomplete = delivered.where(~_key_complete()).select(*COLUMNS)
-    return kept.unionByName(win.select(*COLUMNS)).unionByName(incomplete)
+    return (untouched.unionByName(kept).unionByName(win.select(*COLUMNS))
+            .unionByName(incomplete))
 
 
 def staged_delivery(spark: SparkSession, feed: DataFrame) -> DataFrame:
