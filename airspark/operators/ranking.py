@@ -147,6 +147,8 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = APPROX_BUCKETS
     cells = cells.groupBy("_bx", "_by").agg(F.count(F.lit(1)).alias("_w"))
 
     def bucket_ranks(col: str) -> DataFrame:
+        # One row per bucket (at most ``buckets`` rows), so one ordered
+        # window over all of them is small whatever the input size.
         totals = cells.groupBy(col).agg(F.sum("_w").alias("_cnt"))
         everything = Window.partitionBy()
         before = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
