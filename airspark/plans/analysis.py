@@ -37,27 +37,36 @@ def mean_as_double(total: str, count: str) -> Column:
 
 # ------------------------------------------------------------- labels
 
+def check_item_codes_unique(items: DataFrame) -> None:
+    """Raise when the item table holds a code more than once.
+
+    Labels depend on the thresholds of a reading's code, so a repeated code
+    would make the label ambiguous. The item table is a small dimension;
+    the check reads it once and brings back at most one code.
+    """
+    repeated = (items.where(F.col("item_code").isNotNull()).groupBy("item_code")
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select("item_code").limit(1).collect())
+    if repeated:
+        raise ValueError(f"item code repeated in the item table: {repeated[0][0]}")
+
+
 def classify(readings: DataFrame, items: DataFrame) -> DataFrame:
     """Label every valid reading Good, Average, Bad or Worst.
 
     The item table must hold each code once and know every valid reading's
-    code; otherwise the job fails rather than guess. The checks run inside
-    the plan, on the rows themselves.
+    code; otherwise the job fails rather than guess. Repeated codes are
+    checked on the item table up front; a reading whose code (NULL
+    included) has no item row fails inside the plan, on the row itself.
     """
-    per_code = Window.partitionBy("item_code")
-    checked = (items
-               .withColumn("_copies", F.count(F.lit(1)).over(per_code))
-               .withColumn("_known", F.lit(True))
-               .select("item_code", "item_name", "good_blue", "normal_green",
-                       "bad_yellow", "_copies", "_known"))
-    joined = valid_readings(readings).join(broadcast_if_bounded(checked), "item_code", "left")
+    check_item_codes_unique(items)
+    known = items.select("item_code", "item_name", "good_blue", "normal_green",
+                         "bad_yellow", F.lit(True).alias("_known"))
+    joined = valid_readings(readings).join(broadcast_if_bounded(known), "item_code", "left")
     label = (F.when(F.col("_known").isNull(),
                     F.raise_error(F.concat(F.lit("unknown item code: "),
                                            F.coalesce(F.col("item_code").cast("string"),
                                                       F.lit("NULL")))))
-             .when(F.col("_copies") > 1,
-                   F.raise_error(F.concat(F.lit("item code repeated in the item table: "),
-                                          F.col("item_code").cast("string"))))
              .otherwise(reading_label("average_value", "good_blue", "normal_green",
                                       "bad_yellow")))
     return joined.select("measurement_date", "station_code", "item_code", "item_name",

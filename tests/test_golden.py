@@ -150,3 +150,11 @@ def test_station_month_matrix_edge(edge):
     assert got[109] == pytest.approx((-1.0, 20.0))
     assert got[101] == pytest.approx((0.564, 0.0))
     assert sum(v == 0.0 for row in got.values() for v in row) == 3
+
+
+def test_repeated_item_code_fails_even_when_unused(spark, edge):
+    readings, _, _ = edge
+    repeated = b.items(spark, b.ITEMS + [(5, "CO", "ppm", D("2"), D("9"), D("15"), D("50"))])
+    only_no2 = readings.where(F.col("item_code") == 3)
+    with pytest.raises(ValueError):
+        analysis.classify(only_no2, repeated).collect()
