@@ -94,16 +94,16 @@ CELL_KEY = ["measurement_date", "station_code", "pollutant"]
 
 
 def _summary_values(summary: DataFrame) -> DataFrame:
-    """Distinct (time, station, pollutant, value) of the summary's non-NULL cells."""
+    """(time, station, pollutant, value) of the summary's non-NULL cells."""
     cells = summary.select("measurement_date", "station_code", F.explode(F.array(*[
         F.struct(F.lit(name).alias("pollutant"), F.col(name).alias("v"))
         for name, _ in POLLUTANTS])).alias("c")).select("measurement_date", "station_code", "c.*")
     return (cells.where(_key_not_null(["measurement_date", "station_code"]) & F.col("v").isNotNull())
-            .select(*CELL_KEY, "v").distinct())
+            .select(*CELL_KEY, "v"))
 
 
 def _reading_values(readings: DataFrame) -> DataFrame:
-    """Distinct (time, station, pollutant, value) of the readings of the six summary pollutants."""
+    """(time, station, pollutant, value) of the readings of the six summary pollutants."""
     name_of = F.lit(None).cast("string")
     for name, code in reversed(POLLUTANTS):
         name_of = F.when(F.col("item_code") == code, F.lit(name)).otherwise(name_of)
@@ -111,28 +111,34 @@ def _reading_values(readings: DataFrame) -> DataFrame:
                            & F.col("average_value").isNotNull())
             .select("measurement_date", "station_code", name_of.alias("pollutant"),
                     F.col("average_value").alias("v"))
-            .where(F.col("pollutant").isNotNull())
-            .distinct())
+            .where(F.col("pollutant").isNotNull()))
 
 
 def reading_mismatches(summary: DataFrame, readings: DataFrame) -> DataFrame:
     """Keys (time, station, pollutant) where the two deliveries hold different value sets.
 
-    Two sets differ exactly when some value lies in only one of them. Each
-    side is reduced to distinct (key, value) rows, and one hash aggregation
-    per (key, value) marks the values found on one side only. Only the keys
-    so marked (a small share) have their two sorted value lists built.
+    Two sets differ exactly when some value lies in only one of them. The
+    tagged values of both sides are partitioned by key once; the per-value
+    aggregation, the per-key test and the final sorted value lists all
+    reuse that partitioning, so the rows cross the network a single time.
+    Value lists are built only for the keys that differ. A key is a time,
+    a station and a pollutant, so no key holds more than the repeats of
+    one reading.
     """
     tagged = (_summary_values(summary).withColumn("_side", F.lit(1))
               .unionByName(_reading_values(readings).withColumn("_side", F.lit(2))))
-    per_value = tagged.groupBy(*CELL_KEY, "v").agg(F.sum("_side").alias("_sides"))
-    differing = per_value.where(F.col("_sides") != 3).select(*CELL_KEY).distinct()
-    values = per_value.join(differing, CELL_KEY, "left_semi")
+    per_value = (tagged.repartition(*CELL_KEY)
+                 .groupBy(*CELL_KEY, "v")
+                 .agg(F.max((F.col("_side") == 1).cast("int")).alias("_in_s"),
+                      F.max((F.col("_side") == 2).cast("int")).alias("_in_r")))
+    by_key = Window.partitionBy(*CELL_KEY)
+    one_sided = F.max(F.col("_in_s") + F.col("_in_r") < 2).over(by_key)
+    differing = per_value.withColumn("_differs", one_sided).where(F.col("_differs"))
     empty = F.array().cast(f"array<{schemas.VALUE.simpleString()}>")
-    return values.groupBy(*CELL_KEY).agg(
-        F.coalesce(F.array_sort(F.collect_list(F.when(F.col("_sides") != 2, F.col("v")))), empty)
+    return differing.groupBy(*CELL_KEY).agg(
+        F.coalesce(F.array_sort(F.collect_list(F.when(F.col("_in_s") == 1, F.col("v")))), empty)
         .alias("summary_values"),
-        F.coalesce(F.array_sort(F.collect_list(F.when(F.col("_sides") != 1, F.col("v")))), empty)
+        F.coalesce(F.array_sort(F.collect_list(F.when(F.col("_in_r") == 1, F.col("v")))), empty)
         .alias("reading_values"))
 
 
