@@ -207,11 +207,13 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicts(readings: DataFrame) -> DataFrame:
     """Keys reported with at least two different (value, status) versions.
 
-    Versions are counted by a first aggregation to distinct (key, value,
-    status) rows, which map-side combining keeps small; a second one per
-    key counts rows and versions.
+    Rows are partitioned by key once; the count of rows per (key, value,
+    status) and then per key both run on that partitioning, so the rows
+    cross the network a single time. A key includes its time, so no key
+    gathers more than the re-sends of one reading.
     """
     versions = (readings.where(_key_not_null(KEY))
+                .repartition(*KEY)
                 .groupBy(*KEY, "average_value", "instrument_status")
                 .agg(F.count(F.lit(1)).alias("_n")))
     return (versions.groupBy(*KEY)
