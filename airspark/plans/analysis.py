@@ -164,9 +164,15 @@ def named_valid_readings(readings: DataFrame, items: DataFrame, names=None) -> D
 
 
 def cell_means(named: DataFrame) -> DataFrame:
-    """Mean value per (time, station, item name) cell with at least one value."""
+    """Mean value per (time, station, item name) cell with at least one value.
+
+    Rows are partitioned by (time, station) first, so this aggregation and
+    the pivot to one row per time and station that follows it share one
+    shuffle. The key includes the time, so no partition key is hot.
+    """
     return (named
             .where(F.col("measurement_date").isNotNull() & F.col("station_code").isNotNull())
+            .repartition("measurement_date", "station_code")
             .groupBy("measurement_date", "station_code", "item_name")
             .agg(F.sum("average_value").alias("_s"), F.count("average_value").alias("_n"))
             .where(F.col("_n") > 0)
