@@ -101,9 +101,16 @@ def merge_feed_into_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def touched_days(readings: DataFrame, delivered: DataFrame) -> DataFrame:
     """Calendar dates a merge can change: those of delivered rows and of replaced stored rows.
 
-    A delivered row with a NULL time touches the NULL date.
+    A delivered row with a NULL time touches the NULL date. Only stored
+    readings on the delivered days can be replaced, so the key lookup runs
+    on those alone (the day list is bounded by the calendar and broadcast).
     """
-    replaced = readings.join(broadcast_if_bounded(winners(delivered).select(*KEY)), KEY, "left_semi")
+    win = winners(delivered)
+    days = broadcast_if_bounded(
+        win.select(calendar_date("measurement_date").alias("_day")).distinct())
+    candidates = (readings.withColumn("_day", calendar_date("measurement_date"))
+                  .join(days, "_day", "left_semi").drop("_day"))
+    replaced = candidates.join(broadcast_if_bounded(win.select(*KEY)), KEY, "left_semi")
     days = (delivered.select(calendar_date("measurement_date").alias("dt"))
             .unionByName(replaced.select(calendar_date("measurement_date").alias("dt"))))
     return days.distinct()
