@@ -3,10 +3,11 @@
 * ``stream_daily_color_level``: a streaming aggregation keeps the sum and
   count of values per (day, station code, item code) in Spark's state
   store, with no watermark, so a reading that arrives late, however old,
-  still updates its day. Each micro-batch stores the groups it changed;
-  the report is built from the newest totals of every group, with the
-  name lookups and colour bands of the batch report, so it equals the
-  batch report over everything consumed.
+  still updates its day. Each micro-batch stores the groups it changed,
+  and every few batches the newest totals are stored as a base; the
+  report is built from the newest totals of every group, with the name
+  lookups and colour bands of the batch report, so it equals the batch
+  report over everything consumed.
 * ``stream_peak_no2``: keeps the rows at the highest NO2 seen so far; a
   higher value replaces them and an equal value adds to them.
 * ``stream_weekend_counts``: running counts of not-good valid readings on
@@ -53,26 +54,55 @@ def _readings_stream(spark: SparkSession, source_folder: str, files_per_batch: i
 
 _TOTALS_SCHEMA = ("dt date, station_code bigint, item_code bigint, _sum decimal(28,6), "
                   "_n bigint, batch_id bigint")
+# Every this many batches the newest totals are stored as a base, so readers
+# need only the base and the batches after it.
+COMPACT_EVERY = 20
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    return (changes.groupBy(*GROUP)
+            .agg(F.max_by(F.struct("_sum", "_n", "batch_id"), "batch_id").alias("_t"))
+            .select(*GROUP, "_t._sum", "_t._n", "_t.batch_id"))
+
+
+def newest_totals(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The newest (sum, count) of every group: the latest base plus the batches after it."""
+    root = root.rstrip("/")
+    bases = [(b, p) for b, p in batch_copies(spark, f"{root}/totals_base")
+             if upto is None or b <= upto]
+    since = bases[-1][0] if bases else -1
+    paths = [p for b, p in batch_copies(spark, f"{root}/totals")
+             if b > since and (upto is None or b <= upto)]
+    parts = [spark.read.schema(_TOTALS_SCHEMA).parquet(bases[-1][1])] if bases else []
+    if paths:
+        parts.append(spark.read.schema(_TOTALS_SCHEMA).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], _TOTALS_SCHEMA)
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _newest(changes)
+
+
+def _store_totals(df: DataFrame, batch_id: int, root: str, compact_every: int) -> None:
+    write_batch_once(df.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                     f"{root.rstrip('/')}/totals", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        base = newest_totals(df.sparkSession, root, upto=batch_id)
+        write_batch_once(base, f"{root.rstrip('/')}/totals_base", batch_id)
 
 
 def start_daily_color_level(spark: SparkSession, source_folder: str, root: str,
-                            files_per_batch: int = 1):
+                            files_per_batch: int = 1, compact_every: int = COMPACT_EVERY):
     """Start (or resume) the streaming daily totals; returns the running query."""
     totals = (_readings_stream(spark, source_folder, files_per_batch)
               .groupBy(calendar_date("measurement_date").alias("dt"), "station_code", "item_code")
               .agg(F.sum("average_value").alias("_sum"), F.count("average_value").alias("_n")))
-    out = f"{root.rstrip('/')}/totals"
-    return _start(totals, lambda df, bid: write_batch_once(
-        df.withColumn("batch_id", F.lit(bid).cast("long")), out, bid), root)
+    return _start(totals, lambda df, bid: _store_totals(df, bid, root, compact_every), root)
 
 
 def maintained_color_level(spark: SparkSession, root: str, stations: DataFrame,
                            items: DataFrame) -> DataFrame:
     """The daily colour-level report from the newest totals of every group."""
-    changes = read_batches(spark, f"{root.rstrip('/')}/totals", _TOTALS_SCHEMA)
-    newest = (changes.groupBy(*GROUP)
-              .agg(F.max_by(F.struct("_sum", "_n"), "batch_id").alias("_t"))
-              .select(*GROUP, "_t._sum", "_t._n"))
+    newest = newest_totals(spark, root).select(*GROUP, "_sum", "_n")
     named = enrich_codes(newest, stations, items)
     merged = (named.groupBy("dt", "station_name_district", "item_name")
               .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))

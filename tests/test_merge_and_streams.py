@@ -145,7 +145,9 @@ def test_stream_reports_match_batch(spark, small, scratch):
     t = load_tables(spark, small)
 
     root = os.path.join(scratch, "color")
-    common.run_until_caught_up(report_stream.start_daily_color_level(spark, source, root))
+    common.run_until_caught_up(report_stream.start_daily_color_level(spark, source, root,
+                                                                     compact_every=2))
+    assert common.batch_copies(spark, os.path.join(root, "totals_base"))
     ok, why = same_rows(rows(report_stream.maintained_color_level(spark, root, t.stations, t.items)),
                         rows(reports.daily_color_level(t.readings, t.stations, t.items)))
     assert ok, why
