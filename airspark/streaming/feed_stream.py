@@ -8,10 +8,12 @@ lines bind against all headers stored so far plus the batch's own.
 ``stream_merge_feed`` applies delivered readings as upserts. Rewriting the
 whole readings table for every micro-batch would cost the size of the
 table each time, so the stored readings stay as they are and each batch
-folds its rows into a delta: the winning delivered row per key (largest
-``line_id``) plus the delivered rows whose key has a NULL part. The delta
-grows with the deliveries, not with the readings; ``merged_readings``
-applies it to the stored readings when the table is read.
+stores only its own delivered rows. Folding them gives the delta: the
+winning delivered row per key (largest ``line_id``) plus the delivered
+rows whose key has a NULL part; every few batches the folded delta is
+stored as a base, so a read needs the base and the batches after it.
+``merged_readings`` applies the delta to the stored readings when the
+table is read.
 """
 
 from __future__ import annotations
@@ -109,21 +111,37 @@ def fold_delta(delta: DataFrame | None, delivered: DataFrame) -> DataFrame:
     return winners.unionByName(rows.where(~complete))
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Fold one micro-batch of feed lines into the upsert delta, once."""
+def merged_delta(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """The folded delta: the latest base plus the delivered rows of the batches after it."""
+    base_root, rows_root = _out(root, "delta_base"), _out(root, "delta")
+    bases = [(b, p) for b, p in batch_copies(spark, base_root) if upto is None or b <= upto]
+    since = bases[-1][0] if bases else -1
+    paths = [p for b, p in batch_copies(spark, rows_root)
+             if b > since and (upto is None or b <= upto)]
+    delta = spark.read.schema(_DELTA_SCHEMA).parquet(bases[-1][1]) if bases else None
+    if paths:
+        rows = spark.read.schema(_DELTA_SCHEMA).parquet(*paths)
+        return fold_delta(delta, rows)
+    return delta
+
+
+def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int) -> None:
+    """Store one micro-batch's delivered rows once; every few batches fold them into a base.
+
+    A batch costs what its own lines cost: it parses and stores them, and
+    the folding of all deliveries into one winner per key happens when the
+    table is read, or when a base is written.
+    """
     spark = batch.sparkSession
     write_batch_once(batch.where(F.col("line_no") == 1), _out(root, HEADERS_OUT), batch_id)
-    delta_root = _out(root, "delta")
-    copies = batch_copies(spark, delta_root)
-    if any(b == batch_id for b, _ in copies):
-        return
-    earlier = [p for b, p in copies if b < batch_id]
-    delta = spark.read.schema(_DELTA_SCHEMA).parquet(earlier[-1]) if earlier else None
     parsed = spark.read.parquet(write_new_copy(
         feedparse.parse_lines(batch, _all_headers(spark, root, batch_id)),
         _out(root, f"_delivered/batch-{batch_id:012d}")))
-    delivered = parsed.where(F.col("reason").isNull())
-    write_batch_once(fold_delta(delta, delivered), delta_root, batch_id)
+    delivered = parsed.where(F.col("reason").isNull()).select(*COLUMNS, "line_id")
+    write_batch_once(delivered, _out(root, "delta"), batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        write_batch_once(merged_delta(spark, root, upto=batch_id), _out(root, "delta_base"),
+                         batch_id)
 
 
 def _all_headers(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
@@ -131,22 +149,22 @@ def _all_headers(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     return spark.read.schema(schemas.FEED_SCHEMA).parquet(*paths)
 
 
-def start_feed_merge(spark: SparkSession, source_folder: str, root: str, files_per_batch: int = 1):
+def start_feed_merge(spark: SparkSession, source_folder: str, root: str, files_per_batch: int = 1,
+                     compact_every: int = 20):
     """Start (or resume) the continuous upsert; returns the running query."""
     lines = stream_table(spark, source_folder, schemas.FEED, schemas.FEED_SCHEMA, files_per_batch)
     return (lines.writeStream
-            .foreachBatch(lambda df, bid: merge_batch(df, bid, root))
+            .foreachBatch(lambda df, bid: merge_batch(df, bid, root, compact_every))
             .option("checkpointLocation", _out(root, "_checkpoint"))
             .trigger(availableNow=True)
             .start())
 
 
 def merged_readings(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
-    """The stored readings with the upsert delta applied."""
-    copies = batch_copies(spark, _out(root, "delta"))
-    if not copies:
+    """The stored readings with every delivery so far applied as upserts."""
+    delta = merged_delta(spark, root)
+    if delta is None:
         return readings.select(*COLUMNS)
-    delta = spark.read.schema(_DELTA_SCHEMA).parquet(copies[-1][1])
     return merge_readings(readings, delta)
 
 

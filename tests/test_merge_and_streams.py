@@ -124,7 +124,9 @@ def test_stream_merge_matches_batch(spark, small, scratch):
     total = pq.read_metadata(feed_path).num_rows
     write_slices(source, "measurement_feed", feed_path, [total // 4, total // 2, 3 * total // 4])
     root = os.path.join(scratch, "out")
-    common.run_until_caught_up(feed_stream.start_feed_merge(spark, source, root))
+    common.run_until_caught_up(feed_stream.start_feed_merge(spark, source, root,
+                                                            compact_every=2))
+    assert common.batch_copies(spark, os.path.join(root, "delta_base"))
     t = load_tables(spark, small)
     streamed = feed_stream.merged_readings(spark, t.readings, root)
     batch = merge.merge_readings(t.readings, merge.staged_delivery(spark, t.feed))
