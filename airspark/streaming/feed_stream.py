@@ -44,20 +44,39 @@ def _out(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _known_headers(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
-    paths = [p for b, p in batch_copies(spark, _out(root, HEADERS_OUT)) if b < before_batch]
+HEADER_BASE_EVERY = 20
+
+
+def _headers_upto(spark: SparkSession, root: str, upto: int) -> DataFrame | None:
+    """Header lines stored by batches up to ``upto``: the latest base plus later batches."""
+    bases = [(b, p) for b, p in batch_copies(spark, _out(root, "headers_base")) if b <= upto]
+    since = bases[-1][0] if bases else -1
+    paths = [p for b, p in batch_copies(spark, _out(root, HEADERS_OUT)) if since < b <= upto]
+    paths = ([bases[-1][1]] if bases else []) + paths
     if not paths:
         return None
     return spark.read.schema(schemas.FEED_SCHEMA).parquet(*paths)
 
 
+def store_headers(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Store the batch's header lines once; all header lines seen up to this batch.
+
+    Every few batches the headers seen so far are stored as one base, so a
+    batch reads the base and a few small files rather than one file per
+    earlier batch.
+    """
+    spark = batch.sparkSession
+    write_batch_once(batch.where(F.col("line_no") == 1), _out(root, HEADERS_OUT), batch_id)
+    headers = _headers_upto(spark, root, batch_id)
+    if (batch_id + 1) % HEADER_BASE_EVERY == 0:
+        write_batch_once(headers, _out(root, "headers_base"), batch_id)
+    return headers
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Parse one micro-batch of feed lines and store its outputs once."""
     spark = batch.sparkSession
-    headers = batch.where(F.col("line_no") == 1)
-    write_batch_once(headers, _out(root, HEADERS_OUT), batch_id)
-    earlier = _known_headers(spark, root, batch_id)
-    all_headers = headers if earlier is None else earlier.unionByName(headers)
+    all_headers = store_headers(batch, batch_id, root)
     staged = spark.read.parquet(write_new_copy(feedparse.parse_lines(batch, all_headers),
                                                _out(root, f"_parsed/batch-{batch_id:012d}")))
     write_batch_once(feedparse.good_rows(staged), _out(root, READINGS_OUT), batch_id)
@@ -133,9 +152,9 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int)
     table is read, or when a base is written.
     """
     spark = batch.sparkSession
-    write_batch_once(batch.where(F.col("line_no") == 1), _out(root, HEADERS_OUT), batch_id)
+    all_headers = store_headers(batch, batch_id, root)
     parsed = spark.read.parquet(write_new_copy(
-        feedparse.parse_lines(batch, _all_headers(spark, root, batch_id)),
+        feedparse.parse_lines(batch, all_headers),
         _out(root, f"_delivered/batch-{batch_id:012d}")))
     delivered = parsed.where(F.col("reason").isNull()).select(*COLUMNS, "line_id")
     write_batch_once(delivered, _out(root, "delta"), batch_id)
@@ -144,11 +163,6 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int)
                          batch_id)
 
 
-def _all_headers(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    paths = [p for b, p in batch_copies(spark, _out(root, HEADERS_OUT)) if b <= batch_id]
-    return spark.read.schema(schemas.FEED_SCHEMA).parquet(*paths)
-
-
 def start_feed_merge(spark: SparkSession, source_folder: str, root: str, files_per_batch: int = 1,
                      compact_every: int = 20):
     """Start (or resume) the continuous upsert; returns the running query."""

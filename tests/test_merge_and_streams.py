@@ -92,7 +92,8 @@ def test_refresh_equals_full_recompute(spark, small):
     assert ok, why
 
 
-def test_stream_ingest_resumes(spark, small, scratch):
+def test_stream_ingest_resumes(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(feed_stream, "HEADER_BASE_EVERY", 2)
     source = os.path.join(scratch, "in")
     os.makedirs(source)
     feed_path = os.path.join(small, "measurement_feed.parquet")
@@ -108,6 +109,7 @@ def test_stream_ingest_resumes(spark, small, scratch):
     for p in paths[2:]:
         os.rename(os.path.join(parked, os.path.basename(p)), p)
     common.run_until_caught_up(feed_stream.start_feed_ingest(spark, source, root))
+    assert common.batch_copies(spark, os.path.join(root, "headers_base"))
     feed = load_tables(spark, small).feed
     batch = feedparse.good_rows(feedparse.parse_lines(feed))
     ok, why = same_rows(rows(feed_stream.ingested_readings(spark, root)), rows(batch))
