@@ -396,6 +396,9 @@ def longest_outage_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------- partitioned copy
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_partitioned_by_month(readings: DataFrame, root: str) -> str:
     """Write the readings as a new copy partitioned by year and month; return its path.
 
@@ -406,8 +409,11 @@ def write_partitioned_by_month(readings: DataFrame, root: str) -> str:
     """
     ts = F.col("measurement_date")
     out = readings.select(*READING_COLUMNS, F.year(ts).alias("year"), F.month(ts).alias("month"))
-    # Shuffle by the partition columns so each month is written by few tasks.
-    return write_new_copy(out.repartition("year", "month"), root, partition_by=["year", "month"])
+    # No shuffle: each scan task writes a file per month it holds. Readings
+    # arrive mostly in time order, so a task holds few months, and no month
+    # is ever funnelled through a single task. Files are capped in rows.
+    return write_new_copy(out, root, partition_by=["year", "month"],
+                          options={"maxRecordsPerFile": MAX_RECORDS_PER_FILE})
 
 
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -71,10 +71,11 @@ def latest_copy(spark: SparkSession, root: str) -> str | None:
     return copies[-1] if copies else None
 
 
-def write_new_copy(df: DataFrame, root: str, partition_by=None, fmt: str = "parquet") -> str:
+def write_new_copy(df: DataFrame, root: str, partition_by=None, fmt: str = "parquet",
+                   options: dict | None = None) -> str:
     """Write ``df`` as a new committed copy under ``root``; return the copy's path."""
     path = f"{root.rstrip('/')}/{new_copy_name()}"
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
