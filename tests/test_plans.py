@@ -61,3 +61,20 @@ def test_daily_report_shuffles_readings_once(spark, folder):
     # One shuffle of partial sums by code, one small shuffle of the merged groups by name.
     assert text.count("Exchange hashpartitioning") == 2
     assert "BroadcastHashJoin" in text
+
+
+def test_single_shuffle_jobs(spark, folder):
+    for job in (quality.summary_reading_mismatches, quality.conflicting_readings):
+        text = plan(job(spark, folder))
+        assert text.count("Exchange hashpartitioning") == 1, job.__name__
+
+
+def test_merge_splits_readings_by_delivered_days(spark, folder):
+    from airspark.plans import merge
+    from airspark.sources.tables import load_tables
+
+    t = load_tables(spark, folder)
+    delivered = merge.staged_delivery(spark, t.feed)
+    text = plan(merge.merge_readings(t.readings, delivered))
+    assert "BroadcastHashJoin [_day" in text
+    assert "LeftSemi" in text and "LeftAnti" in text
