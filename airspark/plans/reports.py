@@ -107,7 +107,7 @@ def peak_no2_by_station(summary: DataFrame) -> DataFrame:
                 .agg(F.max("no2").alias("no2"))
                 .where(F.col("no2").isNotNull()))
     per_station = per_time.groupBy("station_code").agg(F.max("no2").alias("_peak"))
-    per_station = per_station.withColumnRenamed("station_code", "_code")
+    per_station = broadcast_if_bounded(per_station.withColumnRenamed("station_code", "_code"))
     return (per_time.join(per_station,
                           per_time.station_code.eqNullSafe(per_station._code)
                           & (per_time.no2 == per_station._peak), "inner")
