@@ -100,6 +100,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         F.greatest(F.when(i == count, F.octet_length("text")).otherwise(F.get("__cuts", i)["start"]).cast("int")
                    - from_, F.lit(0))).cast("string"))
     text = F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
-    removed = F.coalesce(F.octet_length("text") - F.octet_length(text), F.lit(0))
-    return marked.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns
-                           if c != "removed_bytes"), removed.alias("removed_bytes"))
+    # In a select of its own, for a column made beside its namesake is mistaken for it inside lambda functions.
+    cut = marked.withColumn("__left", text)
+    removed = F.coalesce(F.octet_length("text") - F.octet_length("__left"), F.lit(0))
+    return cut.withColumn("__removed", removed).select(
+        *(F.col("__left").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns
+          if c != "removed_bytes"), F.col("__removed").alias("removed_bytes"))

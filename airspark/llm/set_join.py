@@ -176,11 +176,14 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
         if lists.isEmpty():
             return links
         lists, left = lists.select("node", "n", "k", "shingle"), lists
-    other = left.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "k", "component")))
+    # Two sets may share many lists; they meet in the first of those only.
+    left = stored(left.join(sets.select("node", "rarest"), "node"), "lists-last")
+    other = left.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "k", "component", "rarest")))
     pairs = (left.join(other, "shingle").where(
         (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
-        & possible(F.col("k"), F.col("k_b"), F.col("n"), F.col("n_b")))
-        .select(own.alias("a"), F.col("node_b").alias("b")).distinct())
+        & possible(F.col("k"), F.col("k_b"), F.col("n"), F.col("n_b"))
+        & (F.get(F.array_intersect("rarest", "rarest_b"), F.lit(0)) == F.col("shingle")))
+        .select(own.alias("a"), F.col("node_b").alias("b")))
     return links.union(_compare(pairs, sets, percent))
 
 
