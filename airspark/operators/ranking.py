@@ -25,6 +25,8 @@ below 0.01 while the work is a scan plus small aggregates.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,9 +132,10 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = APPROX_BUCKETS
     """Spearman correlation from quantile buckets instead of exact ranks.
 
     Every value takes the mid-rank of its bucket. Bucket edges come from
-    approximate quantiles plus the exact minimum and maximum, so a column
-    with two distinct values never collapses into one bucket and the result
-    is NULL exactly when the exact coefficient is. ``pairs`` is exact.
+    approximate quantiles plus the exact minimum and maximum. Each edge value
+    has a bucket of its own, so a value that many pairs share is never merged
+    with the rare ones around it, and the result is NULL exactly when the
+    exact coefficient is. ``pairs`` is exact.
     """
     df = checkpointed(df.select(x, y))
     bounds = df.agg(F.min(x).alias("x0"), F.max(x).alias("x1"),
@@ -143,6 +146,8 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = APPROX_BUCKETS
                       F.lit(1).alias("_w")).where(F.lit(False)), [], "_rx", "_ry", "_w")
     xs, ys = _splits_for(df, [x, y], buckets,
                          extra=[(bounds["x0"], bounds["x1"]), (bounds["y0"], bounds["y1"])])
+    xs, ys = ([*splits[:1], *sorted({v for s in splits[1:-1] for v in (s, math.nextafter(s, math.inf))}), splits[-1]]
+              for splits in (xs, ys))
     cells = _bucketize(_bucketize(df, x, xs, "_bx"), y, ys, "_by")
     cells = cells.groupBy("_bx", "_by").agg(F.count(F.lit(1)).alias("_w"))
 

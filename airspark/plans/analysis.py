@@ -20,9 +20,6 @@ from airspark.operators.ranking import approx_spearman, spearman
 from airspark.plans import sql_snippets as q
 from airspark.sources.tables import load_tables
 
-# Largest number of distinct pollutant names turned into columns.
-MAX_ITEM_NAMES = 1_000
-
 
 def valid_readings(readings: DataFrame, ok_status: int = 0) -> DataFrame:
     """Readings whose instrument worked normally (NULL status excluded)."""
@@ -63,15 +60,15 @@ def classify(readings: DataFrame, items: DataFrame) -> DataFrame:
     known = items.select("item_code", "item_name", "good_blue", "normal_green",
                          "bad_yellow", F.lit(True).alias("_known"))
     joined = valid_readings(readings).join(broadcast_if_bounded(known), "item_code", "left")
-    label = (F.when(F.col("_known").isNull(),
-                    F.raise_error(F.concat(F.lit("unknown item code: "),
-                                           F.coalesce(F.col("item_code").cast("string"),
-                                                      F.lit("NULL")))))
-             .otherwise(reading_label("average_value", "good_blue", "normal_green",
-                                      "bad_yellow")))
-    return joined.select("measurement_date", "station_code", "item_code", "item_name",
-                         "average_value", label.cast("string").alias("label"),
-                         year_month("measurement_date").alias("year_month"))
+    unknown = F.raise_error(F.concat(F.lit("unknown item code: "),
+                                     F.coalesce(F.col("item_code").cast("string"), F.lit("NULL"))))
+    # The row number keeps the check in the plan whatever columns are read, and out of the join.
+    checked = joined.where(F.when(F.col("_known").isNull() & (F.monotonically_increasing_id() >= 0),
+                                  unknown.cast("boolean")).otherwise(True))
+    label = reading_label("average_value", "good_blue", "normal_green", "bad_yellow")
+    return checked.select("measurement_date", "station_code", "item_code", "item_name",
+                          "average_value", label.cast("string").alias("label"),
+                          year_month("measurement_date").alias("year_month"))
 
 
 def classify_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,31 +255,17 @@ def spearman_matrix_so2_no2(spark: SparkSession, data_dir: str) -> DataFrame:
 def spearman_pairs(readings: DataFrame, items: DataFrame) -> DataFrame:
     """Spearman correlation for every ordered pair of distinct pollutant names.
 
-    Cells are pivoted to one row per time and station with a column per name
-    (the names come from the item table, whose size is checked). Each
-    unordered pair of names then yields its complete cells, and all pairs
-    are ranked in one grouped job.
+    The means of one time and station are gathered, by name, and each name is
+    paired with those after it; all pairs of names are then ranked in one
+    grouped job.
     """
-    names = [r[0] for r in (items.select("item_name").where(F.col("item_name").isNotNull())
-                            .distinct().orderBy("item_name").limit(MAX_ITEM_NAMES + 1)
-                            .collect())]
-    if len(names) > MAX_ITEM_NAMES:
-        raise ValueError(f"more than {MAX_ITEM_NAMES} pollutant names")
-    cells = cell_means(named_valid_readings(readings, items))
-    slots = [f"_v{i}" for i in range(len(names))]
-    wide = (cells.groupBy("measurement_date", "station_code")
-            .pivot("item_name", names).agg(F.first("mean_value"))
-            .toDF("measurement_date", "station_code", *slots))
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
-    if not pairs:
-        return cells.select(F.col("item_name").alias("item_a"), F.col("item_name").alias("item_b"),
-                            F.lit(None).cast("double").alias("coefficient"),
-                            F.lit(0).cast("long").alias("pairs")).where(F.lit(False))
-    exploded = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(names[i]).alias("item_a"), F.lit(names[j]).alias("item_b"),
-                 F.col(slots[i]).alias("x"), F.col(slots[j]).alias("y"))
-        for i, j in pairs])).alias("p")).select("p.*")
-    complete = exploded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    cells = cell_means(named_valid_readings(readings, items)).where("item_name is not null and mean_value is not null")
+    gathered = cells.groupBy("measurement_date", "station_code").agg(
+        F.sort_array(F.collect_list(F.struct("item_name", "mean_value"))).alias("cells"))
+    first = gathered.select("cells", F.posexplode("cells").alias("place", "a"))
+    complete = first.select("a", F.explode(F.slice("cells", F.col("place") + 2, F.size("cells"))).alias("b")).select(
+        F.col("a.item_name").alias("item_a"), F.col("b.item_name").alias("item_b"),
+        F.col("a.mean_value").alias("x"), F.col("b.mean_value").alias("y"))
     upper = spearman(complete, "x", "y", groups=["item_a", "item_b"])
     return upper.select(F.explode(F.array(
         F.struct(F.col("item_a"), F.col("item_b"), F.col("coefficient"), F.col("pairs")),

@@ -45,8 +45,13 @@ def clean_line(line, line_no) -> Column:
     return F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
 
 
+def strip(text) -> Column:
+    """Text without the spaces and tabs around it."""
+    return F.btrim(text, F.lit(" \t"))
+
+
 def is_blank(text) -> Column:
-    return F.trim(text) == ""
+    return strip(text) == ""
 
 
 def split_fields(text) -> Column:
@@ -56,11 +61,11 @@ def split_fields(text) -> Column:
 
 def unquote(field, trim: bool = True) -> Column:
     """A field without its enclosing double quotes; a doubled quote inside becomes one."""
-    f = F.trim(field) if trim else field
+    f = strip(field) if trim else field
     inner = F.regexp_extract(f, r'^(\s*)"(.*)"(\s*)$', 2)
     quoted = f.rlike(r'^\s*".*"\s*$')
     value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
-    return F.trim(value) if trim else value
+    return strip(value) if trim else value
 
 
 def normalize_name(raw) -> Column:

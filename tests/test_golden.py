@@ -1,5 +1,8 @@
 """Hand-sized cases with known answers: bands, labels, groups, ties, pivots."""
 
+import os
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
 import pytest
@@ -158,3 +161,66 @@ def test_repeated_item_code_fails_even_when_unused(spark, edge):
     only_no2 = readings.where(F.col("item_code") == 3)
     with pytest.raises(ValueError):
         analysis.classify(only_no2, repeated).collect()
+
+
+def test_reports_equal_plain_python(spark, data_root):
+    """The three reports over stored tables, recomputed row by row with exact decimals."""
+    tables = {n: spark.read.parquet(os.path.join(data_root, "sf0.001", f"{n}.parquet"))
+              for n in ("measurement_info", "measurement_station_info", "measurement_item_info", "measurement_summary")}
+    stations, items = defaultdict(list), {}
+    for r in tables["measurement_station_info"].collect():
+        stations[r["station_code"]].append(r["station_name_district"])
+    for r in tables["measurement_item_info"].collect():
+        items[r["item_code"]] = r
+    yearly, daily, bounds = defaultdict(list), defaultdict(list), {r["item_name"]: r for r in items.values()}
+    for r in tables["measurement_info"].collect():
+        time, item = r["measurement_date"], items.get(r["item_code"])
+        for station in stations.get(r["station_code"], [None]):
+            place = (station, item and item["item_name"])
+            yearly[(time and f"{time.year:04}", *place)].append(r["average_value"])
+            daily[(time and time.date(), *place)].append(r["average_value"])
+
+    def mean(values):
+        values = [v for v in values if v is not None]
+        return (sum(values) / len(values)).quantize(D("1e-10"), ROUND_HALF_UP) if values else None
+
+    def level(name, values):
+        values = [v for v in values if v is not None]
+        if not values or name not in bounds or bounds[name]["good_blue"] is None:
+            return None
+        limits = [bounds[name][c] * len(values) for c in ("good_blue", "normal_green", "bad_yellow")]
+        return ("Blue", "Green", "Yellow", "Red")[sum(sum(values) > x for x in limits)]
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = Counter(tuple(r)[:4] for r in reports.yearly_average_report(spark, folder).collect())
+    assert got == Counter((*key, mean(values)) for key, values in yearly.items())
+    got = Counter(tuple(r)[:5] for r in reports.daily_color_level_report(spark, folder).collect())
+    assert got == Counter((*key, mean(v), level(key[2], v)) for key, v in daily.items())
+    summary = tables["measurement_summary"].collect()
+    peak = max(r["no2"] for r in summary if r["no2"] is not None)
+    want = Counter((s, r["station_code"], r["no2"]) for r in summary if r["no2"] == peak for s in stations[r["station_code"]])
+    assert Counter((r[0], r[1], r["no2"]) for r in reports.peak_no2_report(spark, folder).collect()) == want
+
+
+def test_unknown_item_fails_whatever_is_read(spark):
+    readings = b.readings(spark, [(b.ts("2024-01-05 00:00"), 101, 77, D("5"), 0)])
+    found = analysis.classify(readings, b.items(spark))
+    for read in (found.count, found.groupBy("year_month").count().collect, found.select("label").collect):
+        with pytest.raises(Exception, match="unknown item code: 77"):
+            read()
+
+
+def test_approx_spearman_with_heavy_ties(spark):
+    tied = [(0.0, 0.0)] * 50_000 + [(float(i), float(11 - i)) for i in range(1, 11)]
+    one_sided = [(0.0, float(i % 977)) for i in range(50_000)] + [(float(i % 7 - 3), float(i * 90)) for i in range(60)]
+    for pairs in (tied, one_sided):
+        df = spark.createDataFrame(pairs, "x double, y double")
+        exact, near = spearman(df, "x", "y").first()[0], approx_spearman(df, "x", "y").first()[0]
+        assert abs(exact - near) < 0.01
+
+
+def test_correlations_of_many_pollutant_names(spark):
+    names = [(i, f"p{i:04}", "ppm", *[D("1")] * 4) for i in range(1100)]
+    readings = [(b.ts(f"2024-01-0{d} 00:00"), 101, i, D(d * (1 if i else -1)), 0) for d in (1, 2, 3) for i in (0, 7, 1099)]
+    got = {tuple(r)[:2]: r["coefficient"] for r in analysis.spearman_pairs(b.readings(spark, readings), b.items(spark, names)).collect()}
+    assert len(got) == 6 and abs(got["p0007", "p1099"] - 1) < 1e-9 and abs(got["p0000", "p0007"] + 1) < 1e-9
