@@ -178,6 +178,8 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
         lists, left = lists.select("node", "n", "k", "shingle"), lists
     # Two sets may share many lists; they meet in the first of those only.
     left = stored(left.join(sets.select("node", "rarest"), "node"), "lists-last")
+    # What comes before that list's shingle in either set can't be common to them.
+    left = left.withColumn("k", F.col("k") - F.array_position("rarest", F.col("shingle")) + 1)
     other = left.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "k", "component", "rarest")))
     pairs = (left.join(other, "shingle").where(
         (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
