@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airspark.operators.joins import broadcast_if_bounded
+from airspark.session import checkpointed
 
 
 def complete_grid(df: DataFrame, panels: list[str], row: str, column: str,
@@ -23,8 +23,10 @@ def complete_grid(df: DataFrame, panels: list[str], row: str, column: str,
 
     Within a panel, the row labels and column labels are those present in
     ``df`` for that panel. A present cell whose value is NULL also gets
-    ``fill``. Panel keys are compared NULL-safe.
+    ``fill``. Panel keys are compared NULL-safe. ``df`` is an aggregate that
+    is read three times, so it is computed once and stored.
     """
+    df = checkpointed(df)
     panel_cols = [F.col(p) for p in panels] or [F.lit(0).alias("_panel")]
     panel_names = panels or ["_panel"]
     labels = (df.groupBy(*panel_cols)
@@ -33,7 +35,7 @@ def complete_grid(df: DataFrame, panels: list[str], row: str, column: str,
     labels = labels.select(*[F.col(p).alias(f"_l{i}") for i, p in enumerate(panel_names)],
                            "_labels")
     on = [F.col(p).eqNullSafe(F.col(f"_l{i}")) for i, p in enumerate(panel_names)]
-    grid = (rows.join(broadcast_if_bounded(labels), on, "inner")
+    grid = (rows.join(labels, on, "inner")
             .select(*panel_names, row, F.explode("_labels").alias(column)))
     keys = [*panel_names, row, column]
     data = df.select(*panel_cols, row, column, value)

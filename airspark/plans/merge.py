@@ -25,7 +25,7 @@ from airspark.plans.reports import daily_color_level
 from airspark.sources import feed as feedparse
 from airspark.sources.snapshots import latest_copy, write_new_copy
 from airspark.sources.tables import load_tables
-from airspark.session import job_dir
+from airspark.session import checkpointed, job_dir
 
 KEY = list(schemas.READING_KEY)
 COLUMNS = list(schemas.READING_COLUMNS)
@@ -57,16 +57,15 @@ def merge_readings(readings: DataFrame, delivered: DataFrame) -> DataFrame:
     split by those days with a broadcast join (the day list is bounded by
     the calendar): readings of other days pass through without any shuffle,
     and only the touched days meet the anti join against the delivered
-    keys, which is broadcast when a bounded count allows and shuffled
-    otherwise.
+    keys.
     """
     win = winners(delivered)
-    days = broadcast_if_bounded(
-        win.select(calendar_date("measurement_date").alias("_day")).distinct())
+    days = broadcast_if_bounded(checkpointed(
+        win.select(calendar_date("measurement_date").alias("_day")).distinct()))
     stored = readings.select(*COLUMNS).withColumn("_day", calendar_date("measurement_date"))
     untouched = stored.join(days, "_day", "left_anti").drop("_day")
     touched = stored.join(days, "_day", "left_semi").drop("_day")
-    kept = touched.join(broadcast_if_bounded(win.select(*KEY)), KEY, "left_anti")
+    kept = touched.join(win.select(*KEY), KEY, "left_anti")
     incomplete = delivered.where(~_key_complete()).select(*COLUMNS)
     return (untouched.unionByName(kept).unionByName(win.select(*COLUMNS))
             .unionByName(incomplete))
@@ -106,11 +105,11 @@ def touched_days(readings: DataFrame, delivered: DataFrame) -> DataFrame:
     on those alone (the day list is bounded by the calendar and broadcast).
     """
     win = winners(delivered)
-    days = broadcast_if_bounded(
-        win.select(calendar_date("measurement_date").alias("_day")).distinct())
+    days = broadcast_if_bounded(checkpointed(
+        win.select(calendar_date("measurement_date").alias("_day")).distinct()))
     candidates = (readings.withColumn("_day", calendar_date("measurement_date"))
                   .join(days, "_day", "left_semi").drop("_day"))
-    replaced = candidates.join(broadcast_if_bounded(win.select(*KEY)), KEY, "left_semi")
+    replaced = candidates.join(win.select(*KEY), KEY, "left_semi")
     days = (delivered.select(calendar_date("measurement_date").alias("dt"))
             .unionByName(replaced.select(calendar_date("measurement_date").alias("dt"))))
     return days.distinct()
@@ -119,7 +118,7 @@ def touched_days(readings: DataFrame, delivered: DataFrame) -> DataFrame:
 def refresh_report_days(report: DataFrame, merged: DataFrame, days: DataFrame,
                         stations: DataFrame, items: DataFrame) -> DataFrame:
     """The daily report with the rows of ``days`` recomputed from the merged readings."""
-    days = broadcast_if_bounded(days.withColumnRenamed("dt", "_dt"))
+    days = broadcast_if_bounded(checkpointed(days.withColumnRenamed("dt", "_dt")))
     on_day = F.col("dt").eqNullSafe(F.col("_dt"))
     untouched = report.join(days, on_day, "left_anti")
     merged_days = (merged.withColumn("dt", calendar_date("measurement_date"))

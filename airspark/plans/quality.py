@@ -423,9 +423,13 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "rows"))
 
 
-def write_readings_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the readings partitioned by year and month; rows per partition."""
-    root = job_dir(spark, "write_readings_partitioned")
+def write_readings_partitioned(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrite the readings partitioned by year and month; rows per partition.
+
+    A copy written under the same ``root`` replaces the one before it as the
+    current copy.
+    """
+    root = root or job_dir(spark, "write_readings_partitioned")
     write_partitioned_by_month(load_tables(spark, data_dir).readings, root)
     return partition_row_counts(spark, latest_copy(spark, root))
 

@@ -32,11 +32,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def create_table(spark: SparkSession, name: str, columns, if_not_exists: bool = True) -> None:
+def create_table(spark: SparkSession, name: str, columns, if_not_exists: bool = True,
+                 partitioned_by: str | None = None) -> None:
     """Declare a Parquet table with the given (column, SQL type) pairs."""
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
     guard = "IF NOT EXISTS " if if_not_exists else ""
-    spark.sql(f"CREATE TABLE {guard}{name} ({cols}) USING parquet")
+    parts = f" PARTITIONED BY (`{partitioned_by}`)" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {guard}{name} ({cols}) USING parquet{parts}")
 
 
 def create_input_tables(spark: SparkSession, database: str | None = None) -> None:
@@ -68,6 +70,12 @@ def create_table_as(df: DataFrame, table: str) -> None:
     df.write.mode("errorifexists").format("parquet").saveAsTable(table)
 
 
+def overwrite_partition(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Make ``df``, in the table's column order, the whole content of one partition of ``table``."""
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{value}') "
+                        "SELECT * FROM {rows}", rows=df)
+
+
 def insert_by_name(df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table``, matching columns by name.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from airspark import schemas
 from airspark.operators.joins import broadcast_if_bounded
+from airspark.session import checkpointed
 
 # Text that stands for a missing value in a delivered field.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
@@ -139,7 +140,7 @@ def parse_lines(feed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     per field and the generated code stays small enough for whole-stage
     code generation.
     """
-    bindings = broadcast_if_bounded(header_bindings(headers if headers is not None else feed))
+    bindings = broadcast_if_bounded(checkpointed(header_bindings(headers if headers is not None else feed)))
     lines = (feed.where(F.col("line_no") > 1)
              .withColumn("_text", clean_line(F.col("line"), F.col("line_no")))
              .where(~is_blank(F.col("_text")))

@@ -19,11 +19,13 @@ from airspark.sources.snapshots import (committed_copies, is_folder, list_subfol
                                         write_new_copy)
 
 BATCH_PREFIX = "batch-"
+#: Most files that a micro-batch takes; a stream that is behind catches up in few, large batches.
+FILES_PER_BATCH = 1_000
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table, a few files per micro-batch.
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files of one table, at most ``files_per_batch`` per micro-batch.
 
     When ``<folder>/<table>.parquet`` is a folder (a table written by
     Spark), its part files are streamed in the order they arrive.
@@ -35,7 +37,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, schema,
     table_folder = f"{folder.rstrip('/')}/{table}.parquet"
     if is_folder(spark, table_folder):
         return reader.parquet(table_folder)
-    return (reader.option("pathGlobFilter", f"{table}*.parquet")
+    return (reader.option("pathGlobFilter", f"{table}{{,-*}}.parquet")
             .option("recursiveFileLookup", "true")
             .parquet(folder))
 
@@ -53,17 +55,36 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
-def batch_copies(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, first committed copy) of every batch written under ``root``, in batch order."""
-    out = []
+def _batch_folders(spark: SparkSession, root: str, after: int, upto: int | None) -> list[tuple[int, str]]:
+    """(batch id, folder) of the batches in ``(after, upto]``, in batch order, from one listing."""
+    found = []
     for folder in list_subfolders(spark, root):
         name = folder.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith(BATCH_PREFIX):
-            continue
+        if name.startswith(BATCH_PREFIX):
+            batch_id = int(name[len(BATCH_PREFIX):])
+            if batch_id > after and (upto is None or batch_id <= upto):
+                found.append((batch_id, folder))
+    return sorted(found)
+
+
+def batch_copies(spark: SparkSession, root: str, after: int = -1,
+                 upto: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, first committed copy) of the batches in ``(after, upto]``, in batch order.
+
+    Only the folders of those batches are opened.
+    """
+    found = [(b, committed_copies(spark, folder))
+             for b, folder in _batch_folders(spark, root, after, upto)]
+    return [(b, copies[0]) for b, copies in found if copies]
+
+
+def latest_batch(spark: SparkSession, root: str, upto: int | None = None) -> tuple[int, str | None]:
+    """The newest committed batch (up to ``upto``) and its copy; (-1, None) when there is none."""
+    for batch_id, folder in reversed(_batch_folders(spark, root, -1, upto)):
         copies = committed_copies(spark, folder)
         if copies:
-            out.append((int(name[len(BATCH_PREFIX):]), copies[0]))
-    return sorted(out)
+            return batch_id, copies[0]
+    return -1, None
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:

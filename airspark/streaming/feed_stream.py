@@ -25,10 +25,10 @@ from airspark import schemas
 from airspark.plans.merge import COLUMNS, KEY, merge_readings
 from airspark.session import job_dir
 from airspark.sources import feed as feedparse
-from airspark.sources.snapshots import latest_copy, write_new_copy
+from airspark.sources.snapshots import write_new_copy
 from airspark.sources.tables import load_tables
-from airspark.streaming.common import (batch_copies, read_batches, run_until_caught_up,
-                                       stream_table, write_batch_once)
+from airspark.streaming.common import (FILES_PER_BATCH, batch_copies, latest_batch, read_batches,
+                                       run_until_caught_up, stream_table, write_batch_once)
 
 READINGS_OUT = "readings"
 QUARANTINE_OUT = "quarantine"
@@ -49,10 +49,9 @@ HEADER_BASE_EVERY = 20
 
 def _headers_upto(spark: SparkSession, root: str, upto: int) -> DataFrame | None:
     """Header lines stored by batches up to ``upto``: the latest base plus later batches."""
-    bases = [(b, p) for b, p in batch_copies(spark, _out(root, "headers_base")) if b <= upto]
-    since = bases[-1][0] if bases else -1
-    paths = [p for b, p in batch_copies(spark, _out(root, HEADERS_OUT)) if since < b <= upto]
-    paths = ([bases[-1][1]] if bases else []) + paths
+    since, base = latest_batch(spark, _out(root, "headers_base"), upto)
+    paths = [p for _, p in batch_copies(spark, _out(root, HEADERS_OUT), since, upto)]
+    paths = ([base] if base else []) + paths
     if not paths:
         return None
     return spark.read.schema(schemas.FEED_SCHEMA).parquet(*paths)
@@ -84,7 +83,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_feed_ingest(spark: SparkSession, source_folder: str, root: str,
-                      files_per_batch: int = 1):
+                      files_per_batch: int = FILES_PER_BATCH):
     """Start (or resume) the continuous load; returns the running query."""
     lines = stream_table(spark, source_folder, schemas.FEED, schemas.FEED_SCHEMA, files_per_batch)
     return (lines.writeStream
@@ -102,9 +101,14 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, _out(root, QUARANTINE_OUT), _QUARANTINE_SCHEMA)
 
 
-def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered lines as a stream until caught up; the loaded rows."""
-    root = job_dir(spark, "feed-stream")
+def stream_ingest_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the delivered lines as a stream until caught up; the loaded rows.
+
+    ``root`` keeps the stream's checkpoint and output: a later call with the
+    same folder continues where the last one stopped. Without it the run is
+    a new one.
+    """
+    root = root or job_dir(spark, "feed-stream")
     run_until_caught_up(start_feed_ingest(spark, data_dir, root))
     return ingested_readings(spark, root)
 
@@ -133,11 +137,9 @@ def fold_delta(delta: DataFrame | None, delivered: DataFrame) -> DataFrame:
 def merged_delta(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
     """The folded delta: the latest base plus the delivered rows of the batches after it."""
     base_root, rows_root = _out(root, "delta_base"), _out(root, "delta")
-    bases = [(b, p) for b, p in batch_copies(spark, base_root) if upto is None or b <= upto]
-    since = bases[-1][0] if bases else -1
-    paths = [p for b, p in batch_copies(spark, rows_root)
-             if b > since and (upto is None or b <= upto)]
-    delta = spark.read.schema(_DELTA_SCHEMA).parquet(bases[-1][1]) if bases else None
+    since, base = latest_batch(spark, base_root, upto)
+    paths = [p for _, p in batch_copies(spark, rows_root, since, upto)]
+    delta = spark.read.schema(_DELTA_SCHEMA).parquet(base) if base else None
     if paths:
         rows = spark.read.schema(_DELTA_SCHEMA).parquet(*paths)
         return fold_delta(delta, rows)
@@ -163,7 +165,7 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int)
                          batch_id)
 
 
-def start_feed_merge(spark: SparkSession, source_folder: str, root: str, files_per_batch: int = 1,
+def start_feed_merge(spark: SparkSession, source_folder: str, root: str, files_per_batch: int = FILES_PER_BATCH,
                      compact_every: int = 20):
     """Start (or resume) the continuous upsert; returns the running query."""
     lines = stream_table(spark, source_folder, schemas.FEED, schemas.FEED_SCHEMA, files_per_batch)
@@ -182,8 +184,14 @@ def merged_readings(spark: SparkSession, readings: DataFrame, root: str) -> Data
     return merge_readings(readings, delta)
 
 
-def stream_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the delivered lines as a stream until caught up; the merged readings."""
-    root = job_dir(spark, "merge-stream")
+def stream_merge_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert the delivered lines as a stream until caught up; the merged readings table.
+
+    ``root`` keeps the checkpoint, the deliveries and the merged table, which
+    is written as a new copy once the stream has caught up; a later call with
+    the same folder continues where the last one stopped.
+    """
+    root = root or job_dir(spark, "merge-stream")
     run_until_caught_up(start_feed_merge(spark, data_dir, root))
-    return merged_readings(spark, load_tables(spark, data_dir).readings, root)
+    merged = merged_readings(spark, load_tables(spark, data_dir).readings, root)
+    return spark.read.parquet(write_new_copy(merged, _out(root, "merged")))

@@ -15,6 +15,10 @@
 * ``stream_daily_means_watermark``: final daily means per station and
   pollutant, emitted once the watermark says a day can no longer change;
   readings later than the allowed delay are dropped.
+
+Each job takes the folder that keeps its checkpoint and results (``root``).
+A later call with the same folder continues where the last one stopped; a
+call without one starts anew.
 """
 
 from __future__ import annotations
@@ -29,10 +33,9 @@ from airspark.functions import color_band_of_sum
 from airspark.plans.analysis import classify, not_good
 from airspark.plans.reports import peak_measurements
 from airspark.session import job_dir
-from airspark.sources.snapshots import write_new_copy
 from airspark.sources.tables import load_tables
-from airspark.streaming.common import (batch_copies, read_batches, run_until_caught_up,
-                                       stream_table, write_batch_once)
+from airspark.streaming.common import (FILES_PER_BATCH, batch_copies, latest_batch, read_batches,
+                                       run_until_caught_up, stream_table, write_batch_once)
 
 GROUP = ["dt", "station_code", "item_code"]
 
@@ -68,12 +71,9 @@ def _newest(changes: DataFrame) -> DataFrame:
 def newest_totals(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """The newest (sum, count) of every group: the latest base plus the batches after it."""
     root = root.rstrip("/")
-    bases = [(b, p) for b, p in batch_copies(spark, f"{root}/totals_base")
-             if upto is None or b <= upto]
-    since = bases[-1][0] if bases else -1
-    paths = [p for b, p in batch_copies(spark, f"{root}/totals")
-             if b > since and (upto is None or b <= upto)]
-    parts = [spark.read.schema(_TOTALS_SCHEMA).parquet(bases[-1][1])] if bases else []
+    since, base = latest_batch(spark, f"{root}/totals_base", upto)
+    paths = [p for _, p in batch_copies(spark, f"{root}/totals", since, upto)]
+    parts = [spark.read.schema(_TOTALS_SCHEMA).parquet(base)] if base else []
     if paths:
         parts.append(spark.read.schema(_TOTALS_SCHEMA).parquet(*paths))
     if not parts:
@@ -91,7 +91,7 @@ def _store_totals(df: DataFrame, batch_id: int, root: str, compact_every: int) -
 
 
 def start_daily_color_level(spark: SparkSession, source_folder: str, root: str,
-                            files_per_batch: int = 1, compact_every: int = COMPACT_EVERY):
+                            files_per_batch: int = FILES_PER_BATCH, compact_every: int = COMPACT_EVERY):
     """Start (or resume) the streaming daily totals; returns the running query."""
     totals = (_readings_stream(spark, source_folder, files_per_batch)
               .groupBy(calendar_date("measurement_date").alias("dt"), "station_code", "item_code")
@@ -112,9 +112,9 @@ def maintained_color_level(spark: SparkSession, root: str, stations: DataFrame,
         color_band_of_sum("_sum", "_n", "good_blue", "normal_green", "bad_yellow").alias("lvl"))
 
 
-def stream_daily_color_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_color_level(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the readings until caught up; the maintained daily colour-level report."""
-    root = job_dir(spark, "color-level-stream")
+    root = root or job_dir(spark, "color-level-stream")
     run_until_caught_up(start_daily_color_level(spark, data_dir, root))
     t = load_tables(spark, data_dir)
     return maintained_color_level(spark, root, t.stations, t.items)
@@ -131,19 +131,16 @@ def peak_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Combine the rows at the maximum so far with one micro-batch's rows, once."""
     spark = batch.sparkSession
     state_root = f"{root.rstrip('/')}/peak"
-    copies = batch_copies(spark, state_root)
-    if any(b == batch_id for b, _ in copies):
-        return
-    earlier = [p for b, p in copies if b < batch_id]
+    _, earlier = latest_batch(spark, state_root, upto=batch_id - 1)
     rows = batch.select(*_PEAK_COLUMNS)
     if earlier:
-        rows = spark.read.schema(_PEAK_SCHEMA).parquet(earlier[-1]).unionByName(rows)
+        rows = spark.read.schema(_PEAK_SCHEMA).parquet(earlier).unionByName(rows)
     top = rows.agg(F.max("no2").alias("_m"))
     at_top = rows.join(F.broadcast(top), F.col("no2") == F.col("_m"), "inner").drop("_m")
     write_batch_once(at_top, state_root, batch_id)
 
 
-def start_peak_no2(spark: SparkSession, source_folder: str, root: str, files_per_batch: int = 1):
+def start_peak_no2(spark: SparkSession, source_folder: str, root: str, files_per_batch: int = FILES_PER_BATCH):
     """Start (or resume) the streaming peak tracker; returns the running query."""
     summary = stream_table(spark, source_folder, schemas.SUMMARY, schemas.SUMMARY_SCHEMA,
                            files_per_batch)
@@ -152,15 +149,15 @@ def start_peak_no2(spark: SparkSession, source_folder: str, root: str, files_per
 
 def tracked_peak(spark: SparkSession, root: str, stations: DataFrame) -> DataFrame:
     """The rows at the highest NO2 seen so far, with station names (known stations only)."""
-    copies = batch_copies(spark, f"{root.rstrip('/')}/peak")
-    rows = (spark.read.schema(_PEAK_SCHEMA).parquet(copies[-1][1]) if copies
+    _, newest = latest_batch(spark, f"{root.rstrip('/')}/peak")
+    rows = (spark.read.schema(_PEAK_SCHEMA).parquet(newest) if newest
             else spark.createDataFrame([], _PEAK_SCHEMA))
     return peak_measurements(rows, stations, "no2")
 
 
-def stream_peak_no2(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peak_no2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the summary rows until caught up; the rows at the highest NO2."""
-    root = job_dir(spark, "peak-stream")
+    root = root or job_dir(spark, "peak-stream")
     run_until_caught_up(start_peak_no2(spark, data_dir, root))
     return tracked_peak(spark, root, load_tables(spark, data_dir).stations)
 
@@ -168,7 +165,7 @@ def stream_peak_no2(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------ weekend counts
 
 def start_weekend_counts(spark: SparkSession, source_folder: str, items: DataFrame, root: str,
-                         files_per_batch: int = 1):
+                         files_per_batch: int = FILES_PER_BATCH):
     """Start (or resume) the running weekday and weekend counts; returns the running query."""
     labelled = classify(_readings_stream(spark, source_folder, files_per_batch), items)
     counts = (not_good(labelled)
@@ -186,9 +183,9 @@ def running_weekend_counts(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.desc("count"), "weekend"))
 
 
-def stream_weekend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekend_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the readings until caught up; not-good valid readings on weekdays and weekends."""
-    root = job_dir(spark, "weekend-stream")
+    root = root or job_dir(spark, "weekend-stream")
     items = load_tables(spark, data_dir).items
     run_until_caught_up(start_weekend_counts(spark, data_dir, items, root))
     return running_weekend_counts(spark, root)
@@ -200,7 +197,7 @@ DEFAULT_DELAY = "2 days"
 
 
 def start_daily_means(spark: SparkSession, source_folder: str, root: str,
-                      delay: str = DEFAULT_DELAY, files_per_batch: int = 1):
+                      delay: str = DEFAULT_DELAY, files_per_batch: int = FILES_PER_BATCH):
     """Start (or resume) the final daily means with a watermark of ``delay``."""
     readings = (_readings_stream(spark, source_folder, files_per_batch)
                 .where(F.col("measurement_date").isNotNull())
@@ -220,8 +217,8 @@ def final_daily_means(spark: SparkSession, root: str) -> DataFrame:
                         "avg_val decimal(22,10), n_values bigint")
 
 
-def stream_daily_means_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_means_watermark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the readings until caught up; the daily means that have become final."""
-    root = job_dir(spark, "daily-means-stream")
+    root = root or job_dir(spark, "daily-means-stream")
     run_until_caught_up(start_daily_means(spark, data_dir, root))
     return final_daily_means(spark, root)

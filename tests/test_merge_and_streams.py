@@ -105,10 +105,10 @@ def test_stream_ingest_resumes(spark, small, scratch, monkeypatch):
     for p in paths[2:]:
         os.rename(p, os.path.join(parked, os.path.basename(p)))
     root = os.path.join(scratch, "out")
-    common.run_until_caught_up(feed_stream.start_feed_ingest(spark, source, root))
+    common.run_until_caught_up(feed_stream.start_feed_ingest(spark, source, root, files_per_batch=1))
     for p in paths[2:]:
         os.rename(os.path.join(parked, os.path.basename(p)), p)
-    common.run_until_caught_up(feed_stream.start_feed_ingest(spark, source, root))
+    common.run_until_caught_up(feed_stream.start_feed_ingest(spark, source, root, files_per_batch=1))
     assert common.batch_copies(spark, os.path.join(root, "headers_base"))
     feed = load_tables(spark, small).feed
     batch = feedparse.good_rows(feedparse.parse_lines(feed))
@@ -127,7 +127,7 @@ def test_stream_merge_matches_batch(spark, small, scratch):
     write_slices(source, "measurement_feed", feed_path, [total // 4, total // 2, 3 * total // 4])
     root = os.path.join(scratch, "out")
     common.run_until_caught_up(feed_stream.start_feed_merge(spark, source, root,
-                                                            compact_every=2))
+                                                            compact_every=2, files_per_batch=1))
     assert common.batch_copies(spark, os.path.join(root, "delta_base"))
     t = load_tables(spark, small)
     streamed = feed_stream.merged_readings(spark, t.readings, root)
@@ -150,20 +150,21 @@ def test_stream_reports_match_batch(spark, small, scratch):
 
     root = os.path.join(scratch, "color")
     common.run_until_caught_up(report_stream.start_daily_color_level(spark, source, root,
-                                                                     compact_every=2))
+                                                                     compact_every=2, files_per_batch=1))
     assert common.batch_copies(spark, os.path.join(root, "totals_base"))
     ok, why = same_rows(rows(report_stream.maintained_color_level(spark, root, t.stations, t.items)),
                         rows(reports.daily_color_level(t.readings, t.stations, t.items)))
     assert ok, why
 
     root = os.path.join(scratch, "peak")
-    common.run_until_caught_up(report_stream.start_peak_no2(spark, source, root))
+    common.run_until_caught_up(report_stream.start_peak_no2(spark, source, root, files_per_batch=1))
     ok, why = same_rows(rows(report_stream.tracked_peak(spark, root, t.stations)),
                         rows(reports.peak_measurements(t.summary, t.stations, "no2")))
     assert ok, why
 
     root = os.path.join(scratch, "weekend")
-    common.run_until_caught_up(report_stream.start_weekend_counts(spark, source, t.items, root))
+    common.run_until_caught_up(report_stream.start_weekend_counts(spark, source, t.items, root,
+                                                                  files_per_batch=1))
     assert sorted(rows(report_stream.running_weekend_counts(spark, root))) == sorted(
         rows(weekend_counts(classify(t.readings, t.items))))
 

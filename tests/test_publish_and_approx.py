@@ -63,20 +63,18 @@ def test_snapshot_refuses_existing_table(spark, small):
         counts[schemas.COLOR_SNAPSHOT_TABLE]
 
 
-def test_resumable_refresh_writes_each_report_once(spark, small, scratch):
+def test_resumable_refresh_writes_each_report_once(spark, small):
     t = load_tables(spark, small)
-    root = os.path.join(scratch, "reports")
-    publish.refresh_reports_resumable(spark, t, root, "r1", stop_after=1)
-    partial = dict(rows(publish.refresh_reports_resumable(spark, t, root, "r1", stop_after=0)))
-    assert partial[schemas.YEARLY_INSERT_TABLE] == 0
-    done = dict(rows(publish.refresh_reports_resumable(spark, t, root, "r1")))
-    again = dict(rows(publish.refresh_reports_resumable(spark, t, root, "r1")))
-    assert done == again
+    db = catalog.run_database(spark, "resume_test")
+    partial = dict(rows(publish.refresh_reports_resumable(spark, t, db, "r1", stop_after=1)))
+    assert partial[schemas.PEAK_INSERT_TABLE] > 0 and partial[schemas.YEARLY_INSERT_TABLE] == 0
+    done = dict(rows(publish.refresh_reports_resume(spark, small, "r1", db)))
+    again = dict(rows(publish.refresh_reports_resume(spark, small, "r1", db)))
+    assert done == again and all(done.values())
     for table in publish.REPORT_ORDER:
-        assert publish.read_report_table(spark, root, table).count() == done[table]
-    publish.refresh_reports_resumable(spark, t, root, "r2")
-    color = publish.read_report_table(spark, root, schemas.COLOR_INSERT_TABLE)
-    assert color.count() == 2 * done[schemas.COLOR_INSERT_TABLE]
+        assert spark.table(f"{db}.{table}").count() == done[table]
+    publish.refresh_reports_resume(spark, small, "r2", db)
+    assert spark.table(f"{db}.{schemas.COLOR_INSERT_TABLE}").count() == 2 * done[schemas.COLOR_INSERT_TABLE]
 
 
 def test_jdbc_round_trip(spark, scratch):
@@ -91,6 +89,16 @@ def test_jdbc_round_trip(spark, scratch):
     assert sorted(back) == sorted(rows_in)
 
 
+def test_jdbc_load_returns_only_the_rows_it_added(spark, scratch):
+    folder = b.write_tables(os.path.join(scratch, "data"),
+                            measurement_station_info=b.stations(spark))
+    target = {"url": ingest.private_database_url("two_loads"), "properties": {"driver": ingest.DERBY_DRIVER}}
+    first = rows(ingest.jdbc_load_stations(spark, folder, **target))
+    second = rows(ingest.jdbc_load_stations(spark, folder, **target))
+    assert sorted(first) == sorted(second) == sorted(b.STATIONS)
+    assert ingest.jdbc_read(spark, target["url"], schemas.STATIONS, target["properties"]).count() == 4
+
+
 def test_approx_hours_within_five_percent(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     readings = load_tables(spark, folder).readings
