@@ -2,7 +2,7 @@
 
 Two classifiers exist and they differ on purpose:
 
-* ``color_band`` rates a daily mean for the colour-level report. Bounds are
+* ``color_band_of_sum`` rates a daily mean for the colour-level report. Bounds are
   inclusive upper bounds; a negative mean is Blue; a NULL threshold fails its
   own test, and a mean that passes no test has no colour.
 * ``reading_label`` rates one reading for the analysis. A missing or
@@ -50,15 +50,6 @@ def color_band_of_sum(total, count, good, normal, bad) -> Column:
             .when(gt(bad), F.lit(RED)))
 
 
-def color_band(value, good, normal, bad) -> Column:
-    """Colour of a single (already averaged) value."""
-    value, good, normal, bad = map(_col, (value, good, normal, bad))
-    return (F.when(value <= good, F.lit(BLUE))
-            .when((value <= normal) & (value > good), F.lit(GREEN))
-            .when((value <= bad) & (value > normal), F.lit(YELLOW))
-            .when(value > bad, F.lit(RED)))
-
-
 def reading_label(value, good, normal, bad) -> Column:
     """Good, Average, Bad or Worst for one reading; NULL if missing or negative."""
     value, good, normal, bad = map(_col, (value, good, normal, bad))

@@ -62,8 +62,3 @@ def _epoch() -> Column:
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
     return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts).cast("timestamp_ntz"))
-
-
-def from_epoch_micros(micros) -> Column:
-    """Zone-less timestamp from microseconds since 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", _col(micros), _epoch())

@@ -22,14 +22,3 @@ def exact_mean(total, count) -> Column:
     total, count = _col(total), _col(count)
     quotient = total.cast("decimal(28,6)") / count.cast("decimal(20,0)")
     return F.when(count > 0, quotient.cast(MEAN))
-
-
-def double_mean(total, count) -> Column:
-    """Mean as a double from a sum and a count; NULL when count is 0."""
-    return F.try_divide(_col(total).cast("double"), _col(count).cast("double"))
-
-
-def nan_to_null(c) -> Column:
-    """Treat floating NaN as missing, as the readings' producers do."""
-    c = _col(c)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)

@@ -57,11 +57,6 @@ def enrich_codes(df: DataFrame, stations: DataFrame, items: DataFrame) -> DataFr
             .join(broadcast_if_bounded(item_names(items)), "item_code", "left"))
 
 
-def attach_item_info(readings: DataFrame, items: DataFrame) -> DataFrame:
-    """Left-join the pollutant name, unit and thresholds onto each reading."""
-    return readings.join(broadcast_if_bounded(items), "item_code", "left")
-
-
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """All rows whose ``column`` equals its global maximum, ties kept.
 

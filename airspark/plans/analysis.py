@@ -18,6 +18,8 @@ from airspark.operators.grids import complete_grid
 from airspark.operators.joins import broadcast_if_bounded
 from airspark.operators.ranking import approx_spearman, spearman
 from airspark.plans import sql_snippets as q
+from airspark.session import checkpointed
+from airspark.sources.csv_files import normalize_name
 from airspark.sources.tables import load_tables
 
 
@@ -121,6 +123,11 @@ def station_month_matrix(monthly: DataFrame, fill: float = 0.0) -> DataFrame:
     return wide.select("station_code", *sorted(months)).na.fill(fill, months)
 
 
+def station_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend heatmap in wide form: a row per station, a column per month, 0 in gaps."""
+    return station_month_matrix(checkpointed(station_monthly(load_tables(spark, data_dir).readings)))
+
+
 def item_monthly(readings: DataFrame) -> DataFrame:
     """Mean valid reading and value count per station, pollutant and month."""
     return (valid_readings(readings)
@@ -190,6 +197,16 @@ def pivot_items(readings: DataFrame, items: DataFrame, names) -> DataFrame:
             .pivot("item_name", names).agg(F.first("mean_value")))
 
 
+POLLUTANTS = ("SO2", "NO2", "CO", "O3", "PM10", "PM2.5", "PM1.0")
+
+
+def pollutants_wide(spark: SparkSession, data_dir: str, names=POLLUTANTS) -> DataFrame:
+    """Valid readings of the named pollutants side by side, a column each (``PM2.5`` as ``pm2_5``)."""
+    t = load_tables(spark, data_dir)
+    return pivot_items(t.readings, t.items, names).toDF(
+        "measurement_date", "station_code", *[normalize_name(n) for n in names])
+
+
 def complete_cases(df: DataFrame, columns) -> DataFrame:
     """Rows with a value in every one of ``columns``."""
     return df.dropna(how="any", subset=list(columns))
