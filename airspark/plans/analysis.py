@@ -64,8 +64,8 @@ def classify(readings: DataFrame, items: DataFrame) -> DataFrame:
     joined = valid_readings(readings).join(broadcast_if_bounded(known), "item_code", "left")
     unknown = F.raise_error(F.concat(F.lit("unknown item code: "),
                                      F.coalesce(F.col("item_code").cast("string"), F.lit("NULL"))))
-    # The row number keeps the check in the plan whatever columns are read, and out of the join.
-    checked = joined.where(F.when(F.col("_known").isNull() & (F.monotonically_increasing_id() >= 0),
+    # The partition's number keeps the check in the plan whatever columns are read, and out of the join.
+    checked = joined.where(F.when(F.col("_known").isNull() & (F.spark_partition_id() >= 0),
                                   unknown.cast("boolean")).otherwise(True))
     label = reading_label("average_value", "good_blue", "normal_green", "bad_yellow")
     return checked.select("measurement_date", "station_code", "item_code", "item_name",
