@@ -24,19 +24,33 @@ def _small_star(links: DataFrame) -> DataFrame:
             .union(least).distinct())
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``a, b`` links; a component is named by its smallest node.
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every larger node has one link, to a node that has none to smaller ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.groupBy("b").agg(F.lit(0), F.lit(1)))
+    several = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up * down > 0")
+    return several.count() == 0
+
 
-    Alternates the two star steps until nothing changes. Each step keeps at
-    most one link for each link before, so a node with many neighbours is a
-    matter of partial minima, not of one long list.
+def stars(links: DataFrame) -> DataFrame:
+    """``a, b`` links of the same components, each from a node to the smallest one of its component.
+
+    Alternates the two star steps until nothing is left to change. Each step
+    keeps at most one link for each link before, so a node with many neighbours
+    is a matter of partial minima, not of one long list.
     """
-    state = None
     links = links.where("a <> b").select("a", "b")
     while True:
         links = stored(_small_star(_large_star(links)), "stars")
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct())
-        state = now
+        if _is_settled(links):
+            return links
+
+
+def members(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of such stars; a component is named by its smallest node."""
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``a, b`` links."""
+    return members(stars(links))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airspark.llm.components import components
+from airspark.llm.components import components, members, stars
 from airspark.llm.storage import NO_ID, join_small, stored, with_row_keys
 from airspark.llm.text_arrays import mix, shingles, slices, words
 
@@ -166,10 +166,11 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
         around = lists.join(center, "shingle")
         pairs = (around.where((own != F.col("c.node")) & possible(F.col("k"), F.col("c.k"), F.col("n"), F.col("c.n")))
                  .select(own.alias("a"), F.col("c.node").alias("b")).distinct())
-        found = _compare(pairs, sets, percent)
-        links = stored(found if links is None else links.union(found), "links")
+        found = stored(_compare(pairs, sets, percent), "links")
+        # Stars connect what the links so far do, and leave the next round less to do.
+        links = stars(found if links is None else links.union(found))
         # The center is done with. A list goes on while it holds sets that are not connected.
-        joined = around.where(own != F.col("c.node")).select(*lists.columns).join(components(links), "node", "left")
+        joined = around.where(own != F.col("c.node")).select(*lists.columns).join(members(links), "node", "left")
         joined = stored(joined.withColumn("component", F.coalesce("component", "node")), "lists-left")
         going = joined.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         lists = stored(joined.join(going.select("shingle"), "shingle", "left_semi"), "lists")
@@ -186,7 +187,7 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
         & possible(F.col("k"), F.col("k_b"), F.col("n"), F.col("n_b"))
         & (F.get(F.array_intersect("rarest", "rarest_b"), F.lit(0)) == F.col("shingle")))
         .select(own.alias("a"), F.col("node_b").alias("b")))
-    return links.union(_compare(pairs, sets, percent))
+    return links.union(stored(_compare(pairs, sets, percent), "last-links"))
 
 
 def _grouped(texts: DataFrame, size: int, percent: int) -> DataFrame:
