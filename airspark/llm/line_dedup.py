@@ -1,10 +1,11 @@
-"""Removal of passages of several lines that occur again elsewhere in the corpus.
+"""Removal of passages that occur again elsewhere in the corpus.
 
-Lines are gathered into chunks. Where a chunk ends depends only on the hashes
-of the last lines, not on their place in the document, so a shared passage
-falls into the same chunks wherever it stands. Of chunks that occur more than
-once, compared byte for byte, the first stays: that of the smallest document
-id, then the earliest in the document.
+A passage is two or more lines in a row, or one line of many words. Every pair
+of neighbouring lines is looked up in the whole corpus, compared byte for byte,
+and so is every long line. A repeated passage of any length consists of
+repeated pairs, so it is found from its first line to its last wherever it
+stands. Of equal pairs the first stays: that of the smallest document id, then
+the earliest in the document. Thus each line's first occurrence always stays.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airspark.llm.storage import join_small, stored, with_row_keys
-from airspark.llm.text_arrays import SpanHasher, mix, slices
+from airspark.llm.text_arrays import SpanHasher, slices, words
 
-#: Lines whose hashes decide on a boundary, one boundary in so many lines, and the fewest lines of a chunk.
-WINDOW, MEAN_LINES, LEAST_LINES = 2, 3, 2
+#: A line of more words than these is a passage by itself.
+LONG_LINE = 50
 
 
 def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,69 +31,61 @@ def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.append(starts, len(data)), np.searchsorted(starts, offsets)
 
 
-def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, SpanHasher]:
-    """Byte bounds of chunks, their number of lines and the rows' offsets in them."""
+def _pairs_and_long_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and byte bounds of all pairs of neighbouring lines and of all long lines.
+
+    Blank lines make no pairs; those between two lines belong to their pair.
+    """
     lines, rows = _line_bounds(data, offsets)
-    hasher = SpanHasher(data.astype(np.uint64) + np.uint64(0x632BE59BD9B4E019))
-    ends = lines[1:] - (data[lines[1:] - 1] == 10)  # a line break doesn't tell the last line from others
-    hashes = hasher(lines[:-1], np.maximum(ends, lines[:-1]))
-    rolled = hashes.copy()
-    for back in range(1, WINDOW):
-        rolled[back:] = rolled[back:] * np.uint64(3) + mix(hashes[:len(hashes) - back])
-    cut = np.flatnonzero(mix(rolled) % np.uint64(MEAN_LINES) == 0) + 1
-    chunks, at = [], np.searchsorted(cut, rows)
-    for row in range(len(rows) - 1):
-        start, end = rows[row], rows[row + 1]
-        if end == start:
-            continue
-        chunks.append(start)
-        for place in cut[at[row]:at[row + 1]]:
-            if place - chunks[-1] >= LEAST_LINES and place < end:
-                chunks.append(place)
-    chunks = np.array(chunks, np.int64)
-    return lines[np.append(chunks, len(lines) - 1)], np.diff(np.append(chunks, len(lines) - 1)), \
-        np.searchsorted(chunks, rows), hasher
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id_key, text_key, text) to one row for each chunk of several lines: keys, byte offset, size, hash, body."""
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    n_words = np.diff(words(data, lines)[1])
+    filled = np.flatnonzero(n_words)
+    paired = np.flatnonzero(row[filled[:-1]] == row[filled[1:]])
+    long = np.flatnonzero(n_words > LONG_LINE)
+    first, last = np.append(filled[paired], long), np.append(filled[paired + 1], long)
+    end = lines[last + 1]
+    return row[first], lines[first], end - (data[end - 1] == 10)  # a line break doesn't tell the last line from others
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id_key, text_key, text) to one row for each pair or long line: keys, byte offset, size, hash, body."""
     for batch in batches:
         for first, data, offsets in slices(batch.column(2)):
-            bounds, lines, rows, hasher = _chunk_bounds(data, offsets)
-            row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-            several = lines >= LEAST_LINES
-            start, end, row = bounds[:-1][several], bounds[1:][several], row[several]
-            end = end - (data[end - 1] == 10)
+            row, start, end = _pairs_and_long_lines(data, offsets)
+            hashes = SpanHasher(data.astype(np.uint64) + np.uint64(0x632BE59BD9B4E019))(start, end)
             raw = data.tobytes()
             body = pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
-            keys = batch.select([0, 1]).slice(first, len(rows) - 1).take(pa.array(row))
+            keys = batch.select([0, 1]).slice(first, len(offsets) - 1).take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
-                [*keys.columns, pa.array(start - offsets[row]), pa.array(end - start),
-                 pa.array(hasher(start, end).view(np.int64)), body],
+                [*keys.columns, pa.array(start - offsets[row]), pa.array(end - start), pa.array(hashes.view(np.int64)), body],
                 ["id_key", "text_key", "start", "size", "hash", "body"])
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``, and ``removed_bytes``.
 
-    All other columns pass through. Single lines stay however often they occur,
-    and so do texts of one line; null texts stay null. A document that only
-    repeats others ends up with an empty text. Rows that repeat both id and
-    text count as one document; a null id comes after all others.
+    All other columns pass through. Single lines of up to ``LONG_LINE`` words
+    stay however often they occur, and so do texts of one such line; null texts
+    stay null. Any other document that only repeats others ends up with an
+    empty text. Rows that repeat both id and text count as one document; a null
+    id comes after all others.
     """
     keyed = with_row_keys(documents)
-    chunks = (keyed.where("text is not null").select("__id_key", "__text_key", "text")
-              .mapInArrow(_chunks, "id_key long, text_key long, start long, size long, hash long, body binary"))
-    repeated = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    again = stored(join_small(chunks, repeated, ["hash"], "inner", most=1_000_000), "repeated-chunks")
+    passages = (keyed.where("text is not null").select("__id_key", "__text_key", "text")
+                .mapInArrow(_passages, "id_key long, text_key long, start long, size long, hash long, body binary"))
+    repeated = stored(passages.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+    again = stored(join_small(passages, repeated, ["hash"], "inner", most=1_000_000), "repeated-passages")
     # Grouping by the bytes themselves is the comparison; the hash only narrowed down what to compare.
     place = F.struct("id_key", "text_key", "start")
     first = again.groupBy("hash", "body").agg(F.min(place).alias("first"))
-    cuts = (again.join(first, ["hash", "body"]).where(place != F.col("first"))
+    # In a run of equal lines a pair may overlap the first of its kind, which has to stay.
+    kept = ((F.col("id_key") == F.col("first.id_key")) & (F.col("text_key") == F.col("first.text_key"))
+            & (F.col("start") <= F.col("first.start") + F.col("size")))
+    cuts = (again.join(first, ["hash", "body"]).where(~kept)
             .groupBy(F.col("id_key").alias("__id_key"), F.col("text_key").alias("__text_key"))
             .agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("__cuts")))
     marked = join_small(keyed, stored(cuts, "cuts"), ["__id_key", "__text_key"])
-    # What stays lies between the cuts; the line break after a cut goes with it.
+    # What stays lies between the cuts, which may overlap; the line break after a cut goes with it.
     count, raw = F.size("__cuts"), F.col("text").cast("binary")
     stop = lambda cut: cut["start"] + cut["size"] + 1
     parts = F.transform(F.sequence(F.lit(0), count), lambda i: F.substring(

@@ -12,11 +12,21 @@ def test_shared_passages_stay_once(docs):
     assert got[1]["text"] == rows[0][1] and got[1]["removed_bytes"] == 0
     for d in range(2, 9):
         left = got[d]["text"].split("\n")
-        assert [x for x in left if x.startswith("document")] == own(d, d) + own(-d, 5)
-        assert sum(x in PASSAGE for x in left) <= 12  # at most the edges of the passage
+        assert left == own(d, d) + own(-d, 5)
         assert len(rows[d - 1][1].encode()) - len(got[d]["text"].encode()) == got[d]["removed_bytes"]
 
 
+def test_short_passages_and_long_lines_go_whole(docs):
+    long, short = " ".join(f"word{i}" for i in range(51)), " ".join(f"word{i}" for i in range(50))
+    shared = [PASSAGE[:2], PASSAGE[2:5], ["a", "", "b"], [long], PASSAGE[5:9]]
+    rows = [(10 * k + d, "\n".join([f"before {k} {d}", *lines, f"after {k} {d}"])) for k, lines in enumerate(shared) for d in (1, 2)]
+    rows += [(101, f"x\n{short}\ny"), (102, f"z\n{short}\n\nx"), (103, "r\nr\nr"), (104, "q\nq\nq\nq\nq")]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs(rows)).collect()}
+    for k in range(len(shared)):
+        assert got[10 * k + 1] == dict(rows)[10 * k + 1] and got[10 * k + 2] == f"before {k} 2\nafter {k} 2"
+    assert [got[i] for i in (101, 102, 103)] == [dict(rows)[i] for i in (101, 102, 103)] and got[104] == "q\nq\n"
+
+
 def test_copies_single_lines_and_odd_texts(docs):
     text = "\n".join(PASSAGE)
     rows = [(5, text), (3, text), (None, text), *enumerate(ODD_TEXTS, 10), (40, "same\nbut not the rest"), (41, "é\n\n\n\n")]
