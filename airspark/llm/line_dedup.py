@@ -92,7 +92,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         raw, (from_ := F.when(i == 0, 0).otherwise(stop(F.get("__cuts", i - 1))).cast("int")) + 1,
         F.greatest(F.when(i == count, F.octet_length("text")).otherwise(F.get("__cuts", i)["start"]).cast("int")
                    - from_, F.lit(0))).cast("string"))
-    text = F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
+    left = F.array_join(parts, "")
+    # Blank lines around passages that went are nothing to keep a document for.
+    text = F.when(F.col("__cuts").isNull(), F.col("text")).when(left.rlike(r"\S"), left).otherwise("")
     # In a select of its own, for a column made beside its namesake is mistaken for it inside lambda functions.
     cut = marked.withColumn("__left", text)
     removed = F.coalesce(F.octet_length("text") - F.octet_length("__left"), F.lit(0))

@@ -35,6 +35,12 @@ def test_copies_single_lines_and_odd_texts(docs):
     assert remove_repeated_passages(docs([])).collect() == []
 
 
+def test_copies_of_many_texts_end_empty(docs):
+    texts = ["\n" * (n % 3) + "\n".join(f"text {n} line {i}" for i in range(2 + n % 7)) + "\n" * (n % 4) for n in range(80)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs([*enumerate(texts), *enumerate(texts, 100)])).collect()}
+    assert got == {**dict(enumerate(texts)), **{100 + n: "" for n in range(80)}}
+
+
 def test_clashing_columns_pass_through(docs):
     df = docs([(1, "a\nb")]).selectExpr("*", "'x' as hash", "2 as start", "3 as body", "4 as key")
     assert remove_repeated_passages(df).select("hash", "start", "body", "key").first() == ("x", 2, 3, 4)
