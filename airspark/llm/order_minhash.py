@@ -6,9 +6,9 @@ values, keeps them in the order of the text and hashes that tuple, so two texts
 agree where they share k-mers in the same order. Repeated k-mers are told apart
 by their number of occurrence.
 
-A long text is first thinned to the ``SAMPLE`` numbered k-mers of smallest base
-hash. The same k-mers survive in similar texts, and the many hash functions
-then run over a bounded number.
+Every hash function sees every k-mer of a text, block by block, so that memory
+stays bounded. After the first block most functions find nothing smaller, and a
+block costs them one multiplication and one comparison a k-mer.
 """
 
 from __future__ import annotations
@@ -25,8 +25,27 @@ from airspark.llm.text_arrays import SpanHasher, code_points, mix, point_codes,
 K = 9
 TUPLE = 2
 FUNCTIONS = 64
-SAMPLE = 128
-_FACTORS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
+BLOCK = 2048  # k-mers whose values under all functions are in memory at a time
+_FACTORS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
+
+
+def _smallest(kmers: np.ndarray) -> np.ndarray:
+    """For each hash function the places of the ``TUPLE`` k-mers with the smallest values, or of all if there are fewer."""
+    codes = (mix(kmers) >> np.uint64(32)).astype(np.uint32)
+    best = np.full((FUNCTIONS, TUPLE), 2 ** 64 - 1, np.uint64)  # value, then place
+    for start in range(0, len(codes), BLOCK):
+        values = codes[start:start + BLOCK] * _FACTORS
+        better = np.arange(FUNCTIONS)
+        if start:
+            better = np.flatnonzero(values.min(1) < best[:, -1] >> np.uint64(32))
+            values = values[better]
+        found, own = [best[better]], np.arange(len(better))
+        for _ in range(min(TUPLE, values.shape[1])):
+            place = values.argmin(1)
+            found.append((values[own, place].astype(np.uint64) << np.uint64(32) | (place + start).astype(np.uint64))[:, None])
+            values[own, place] = 2 ** 32 - 1
+        best[better] = np.sort(np.hstack(found), axis=1)[:, :TUPLE]
+    return (best[:, :len(codes)] & np.uint64(2 ** 32 - 1)).astype(np.int64)
 
 
 def _signature(kmers: np.ndarray) -> np.ndarray:
@@ -40,19 +59,8 @@ def _signature(kmers: np.ndarray) -> np.ndarray:
         run = np.maximum.accumulate(np.where(np.concatenate(([True], np.diff(same) > 1)), index, 0))
         place = (sorted_[same] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         numbered[place] += (index - run + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    if len(numbered) > SAMPLE:
-        least = np.flatnonzero(numbered < np.uint64(min(2 * SAMPLE / len(numbered), 1) * (2 ** 64 - 2048)))
-        if len(least) < SAMPLE:
-            least = np.arange(len(numbered))
-        numbered = numbered[np.sort(least[np.argpartition(numbered[least], SAMPLE - 1)[:SAMPLE]])]
-    values = (numbered ^ (numbered >> np.uint64(29))) * _FACTORS
-    functions = np.arange(FUNCTIONS)
-    chosen = np.empty((TUPLE, FUNCTIONS), np.int64)
-    for k in range(min(TUPLE, len(numbered))):
-        chosen[k] = values.argmin(1)
-        values[functions, chosen[k]] = 2 ** 64 - 1
     total = np.zeros(FUNCTIONS, np.uint64)
-    for own in np.sort(chosen[:len(numbered)], axis=0):
+    for own in np.sort(_smallest(numbered), axis=1).T:
         total = mix(total + numbered[own])
     return (total >> np.uint64(48)).astype(">u2")
 

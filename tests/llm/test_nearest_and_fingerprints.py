@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from airspark.llm.order_minhash import fingerprints, likeness
+from airspark.llm.order_minhash import _signature, fingerprints, likeness
 from airspark.llm.vantage_trees import search
 
 from tests.llm.conftest import ODD_TEXTS
@@ -46,3 +46,14 @@ def test_fingerprints_follow_edits_and_order(docs):
     near = {i: df.select(likeness(F.lit(prints[1]), F.lit(prints[i]))).first()[0] for i in (None, 1, 2, 3, 4)}
     assert near[None] == near[1] == 1 and near[2] > 0.8 > near[3] > near[4] and near[4] < 0.1
     assert prints[10] == prints[11] and prints[19] == prints[20] and prints[13] != prints[12]
+
+
+def test_long_texts_are_told_by_all_their_kmers():
+    rng, same = np.random.default_rng(3), []
+    for _ in range(100):
+        kmers = rng.integers(0, 2 ** 64, 4000, np.uint64)
+        edited = kmers.copy()
+        edited[rng.choice(4000, 80, replace=False)] = rng.integers(0, 2 ** 64, 80, np.uint64)
+        same.append((_signature(kmers) == _signature(edited)).mean())
+    # A function agrees if the smallest two of all 4,080 k-mers are among the 3,920 common ones: odds of 0.92.
+    assert 0.91 < np.mean(same) < 0.95 and np.std(same) < 0.045
