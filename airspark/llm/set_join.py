@@ -128,7 +128,8 @@ def _shared(rows: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Large sets that may link: ``node, n, shared`` (shingles that other such sets have) and ``rarest`` of them."""
     sample = sets.select("node", F.explode("shingles").alias("shingle"))
-    enough = F.when(F.size("shingles") == F.col("n"), 100 * F.col("found") >= percent * F.col("n")).otherwise(
+    # All that a set shares is counted only if the largest set it can link to is in the sample as a whole.
+    enough = F.when(100 * F.col("n") < percent * (SAMPLE + 1), 100 * F.col("found") >= percent * F.col("n")).otherwise(
         F.col("found") >= least_shared(percent) * F.size("shingles"))
     left = stored(_shared(sample).groupBy("node").agg(F.count("*").alias("found")).join(sets, "node")
                   .where(enough).select("node", "id"), "similar-sets")

@@ -42,10 +42,19 @@ def made_up_rows(seed):
     return [*enumerate(texts), *enumerate(ODD_TEXTS, 1000), (3, "a repeated id"), (5, "a repeated id")]
 
 
+def nested_rows(size, percent):
+    """Texts of 60 to 80 shingles, each with the longest continuation that still links to it."""
+    rows = []
+    for n in [*range(60, 81)] * 2:
+        words = [f"w{len(rows)}x{i}" for i in range(100 * n // percent + size - 1)]
+        rows += [(2000 + len(rows), " ".join(words[:n + size - 1])), (2001 + len(rows), " ".join(words))]
+    return rows
+
+
 @pytest.mark.parametrize("size,percent,rounds", [(3, 90, 3), (2, 80, 1), (5, 80, 0)])
 def test_groups_equal_brute_force(docs, monkeypatch, size, percent, rounds):
     monkeypatch.setattr(set_join, "ROUNDS", max(rounds, 1))
-    rows = made_up_rows(rounds)
+    rows = made_up_rows(rounds) + nested_rows(size, percent)
     assert Counter(map(tuple, similar_groups(docs(rows), size, percent).collect())) == brute_force(rows, size, percent)
 
 
