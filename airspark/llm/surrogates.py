@@ -26,13 +26,15 @@ _GIVEN = "|".join(MALE + FEMALE)
 
 #: What each type of entity looks like, in the order in which types are tried at a place.
 PATTERNS = {
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])",
+    # With a plus sign 8 to 15 digits in any grouping (11 after +1, so that a number behind it stays apart), else by layout.
+    "phone": r"(?<![\w+])(?:\+1(?:[ .()/-]{0,2}\d){10}|\+\d(?:[ .()/-]{0,2}\d){7,14}"
+             r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4})(?![\w-])",
     "given": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN})(?= \p{{Lu}}\p{{Ll}})",
     "family": rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{Ll}})(?<=\b(?:{'|'.join(TITLES)}|{_GIVEN})\.? )\p{{Lu}}\p{{Ll}}+(?:[’'-]\p{{Lu}}?\p{{Ll}}+)*",
 }
@@ -54,10 +56,15 @@ def _kind(mention: Column) -> Column:
     return found.otherwise("family")
 
 
+def _upper_hex(kind: Column, mention: Column) -> Column:
+    """Whether a token is a hex number in capitals."""
+    return (kind == "secret") & mention.rlike("^(?=[0-9]*[A-F])[0-9A-F]{32,}$")
+
+
 def _entity(kind: Column, mention: Column) -> Column:
     """What different spellings of one entity have in common."""
     return (F.when(kind.isin("ssn", "card", "phone"), F.regexp_replace(mention, "[^0-9]", ""))
-            .when(kind == "email", F.lower(mention)).otherwise(mention))
+            .when((kind == "email") | _upper_hex(kind, mention), F.lower(mention)).otherwise(mention))
 
 
 def _number(digest: Column, place: Column) -> Column:
@@ -82,6 +89,8 @@ def _draw(kind: Column, entity: Column, draw: Column, key: str) -> Column:
     def letter(char, place):
         found = F.when(place >= F.length(longer) - kept, char)
         found = found.when((kind == "secret") & char.rlike("[0-9a-f]"), _pick("0123456789abcdef", _number(digest, place)))
+        found = found.when((kind == "secret") & char.rlike("[A-F]") & entity.rlike("^[0-9A-Fa-f]{32,}"),
+                           _pick("ABCDEF", _number(digest, place)))  # a hex number in mixed case
         found = found.when((kind == "iban") & (place < 2), char)
         for class_, letters in ALPHABETS.items():
             pattern = class_ if class_.startswith("[") else "[" + class_.replace("\\\\", "\\") + "]"
@@ -141,7 +150,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     rest = F.substr("surrogate", F.length("entity") + 1, F.length("surrogate"))
     written = (F.when(F.col("kind") == "given", given[F.col("mention")])
                .when(F.col("kind").isin("ssn", "card", "phone"), F.concat(layout, rest))
-               .when((F.col("kind") == "email") & (F.upper("mention") == F.col("mention")), F.upper("surrogate"))
+               .when(((F.col("kind") == "email") & (F.upper("mention") == F.col("mention")))
+                     | _upper_hex(F.col("kind"), F.col("mention")), F.upper("surrogate"))
                .otherwise(F.col("surrogate")))
     written = stored(forms.join(drawn, ["kind", "entity"], "left").select("mention", written.alias("written")), "written")
     by_text = (join_small(mentions, written, ["mention"], "inner").groupBy("__id_key", "__text_key")

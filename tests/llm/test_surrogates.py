@@ -27,6 +27,24 @@ def test_entities_keep_type_layout_and_identity(docs):
     assert got[4] == ROWS[3][1]
 
 
+def test_tokens_in_capitals_and_phone_numbers_in_any_grouping(docs):
+    # Invented tokens and numbers.
+    token = "9233a8ec6430861f24c6911d38d6f174e76a63b3"
+    mixed = "9233A8ec6430861F24c6911d38D6f174"
+    phones = ["+17435553824", "+1 743 555 3824", "+49 170 1234567", "+33 1 23 45 67 89", "+49 (0)30 123456-78"]
+    rows = [(1, f'TOKEN = "{token.upper()}"'), (2, f'token = "{token}"'), (3, f"is {mixed}"),
+            *((10 + i, f"Call {p}, or 12 others.") for i, p in enumerate(phones)), (20, "Call +1 743 555 3824 12 times."), (21, "Only +1234567.")]
+    got = {r["doc_id"]: r["text"] for r in replace_personal_data(docs(rows), "key").collect()}
+    small = re.fullmatch('token = "([0-9a-f]{40})"', got[2])[1]
+    assert small != token and got[1] == f'TOKEN = "{small.upper()}"'
+    assert re.fullmatch("is [0-9A-Fa-f]{32}", got[3]) and mixed not in got[3]
+    for i, phone in enumerate(phones):
+        new = re.fullmatch(r"Call (.*), or 12 others\.", got[10 + i])[1]
+        assert new != phone and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", phone)
+    assert re.sub(r"\D", "", got[10]) == re.sub(r"\D", "", got[11])
+    assert got[20] == got[11].replace(", or 12 others.", " 12 times.") and got[21] == dict(rows)[21]
+
+
 def test_different_entities_stay_different(spark):
     names = [(kind, f"{a}{b}") for kind in ("family", "ip") for a in "ABCDEFGHIJ" for b in "abcdefghijklmnopqrstuvwxyz"]
     names = [(k, n) if k == "family" else (k, f"1.2.{ord(n[0]) % 10}.{ord(n[1]) % 10}") for k, n in names]
