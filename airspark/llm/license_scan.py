@@ -74,6 +74,22 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
     ],
 }
+#: Identifiers in SPDX lines by licence family.
+SPDX = {
+    "MIT": ["MIT"],
+    "Apache-2.0": ["Apache-2.0"],
+    "GPL": ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0", "GPL-3.0"],
+    "LGPL": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "LGPL-2.1", "LGPL-3.0"],
+    "AGPL": ["AGPL-3.0-only", "AGPL-3.0-or-later", "AGPL-3.0"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "MPL": ["MPL-2.0", "MPL-1.1"],
+    "ISC": ["ISC"],
+    "CC-BY-NC": ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"],
+    "CC-BY": ["CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-3.0"],
+    "CC0": ["CC0-1.0", "Unlicense"],
+}
+for _family, _identifiers in SPDX.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {x}" for x in _identifiers]
 #: Notices of licences outside the families above, with a made-up name in place of the braces.
 OTHER_NOTICES = [
     "Licensed under the {} License, Version 1.0.", "Released under the {} License.",
@@ -81,6 +97,7 @@ OTHER_NOTICES = [
     "Use of this software is subject to the terms of the {} License Agreement.",
     "All rights reserved. No part of this work may be copied without written permission of {}.",
     "This file is distributed under the terms of the {} licence.",
+    "SPDX-License-Identifier: {}", "SPDX-License-Identifier: {}-1.0",
 ]
 ORDINARY, UNKNOWN = "none", "unknown"
 BITS = 13

@@ -29,7 +29,9 @@ def test_license_notices(docs):
     plain = [f"{a} {b} walked to the {a} market and bought {b} apples" for a in ("green", "old", "small") for b in "abcdefgh"]
     cases = {"Released under the MIT License.": "MIT", "licensed under the apache license, version 2.0": "Apache-2.0",
              "This work is licensed under the GNU General Public License, version 3.": "GPL",
-             "Licensed under the Zorbium License, Version 1.0.": "unknown", "A market under the bridge": "none"}
+             "Licensed under the Zorbium License, Version 1.0.": "unknown", "A market under the bridge": "none",
+             "// SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+             "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: Zorbium-1.0": "unknown"}
     rows = [*((i, f"{plain[i]}\n{notice}\n{plain[-i]}") for i, notice in enumerate(cases)), *enumerate(ODD_TEXTS + plain, 100)]
     got = {r["doc_id"]: r for r in scan(docs(rows)).collect()}
     assert [got[i]["license"] for i in range(len(cases))] == list(cases.values())
