@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspark.llm import (language_id, license_scan, line_dedup, mixing, packing, set_join, surrogates, token_counts,
-                          vantage_trees)
+from airspark.llm import (collocations, language_id, license_scan, line_dedup, mixing, packing, set_join, simhash,
+                          surrogates, token_alignment, token_counts, vantage_trees)
 from airspark.sources.tables import table_scan
 
 
@@ -18,6 +18,12 @@ def tokenizer(name: str) -> str:
         return file.read()
 
 
+def piece_model(name: str) -> bytes:
+    """Content of a sentence-piece model in the same folder."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts.token_counts(table_scan(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
@@ -66,3 +72,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     return license_scan.scan(table_scan(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return collocations.collocations(table_scan(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and the groups in which they differ in up to three bits."""
+    return simhash.near_duplicate_groups(table_scan(spark, data_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document."""
+    return token_alignment.align_tokenizers(table_scan(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"),
+                                            piece_model("piece_bpe_32k.model"))

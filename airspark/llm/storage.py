@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,22 @@ def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "left"
     return df.join(F.broadcast(small) if small.count() <= most else small, on, how)
 
 
+def largest(table: DataFrame, column: str, most: int) -> pa.Table:
+    """Rows of a stored table with the largest positive values of a column, ``most`` at most.
+
+    They come to the driver, so their number is counted first, in classes by
+    powers of two: the last class that would exceed ``most`` stays out as a whole.
+    """
+    power = F.floor(F.log2(column))
+    least, held = 64, 0
+    for row in table.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["power"]
+    return table.where(power >= least).toArrow()
+
+
 def with_row_keys(documents: DataFrame) -> DataFrame:
     """``documents`` with ``__id_key`` and ``__text_key``, to which results for a text are joined.
 
