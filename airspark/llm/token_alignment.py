@@ -59,17 +59,18 @@ def piece_tokens(processor) -> list[bytes]:
 def gallop(shorter: list[int], longer: list[int]) -> list[int]:
     """For each value of ``shorter``, the place of the first one in ``longer`` that is not less.
 
-    Both ascend, and no value exceeds the last of ``longer``.
+    Both ascend without repeats, and no value exceeds the last of ``longer``.
     """
     ranks, at, last = [], 0, len(longer) - 1
     for value in shorter:
-        stop, step = at, 1
-        while longer[stop] < value:
-            at, stop = stop + 1, min(stop + step, last)
-            step *= 2
-        if at < stop:
+        if longer[at] < value:
+            stop, step = at, 1
+            while longer[stop] < value:
+                at, stop = stop + 1, min(stop + step, last)
+                step *= 2
             at = bisect_left(longer, value, at, stop)
         ranks.append(at)
+        at += longer[at] == value  # the next value is greater
     return ranks
 
 
@@ -118,8 +119,8 @@ class Aligner:
 
     def align(self, text: bytes, a: np.ndarray, b: np.ndarray) -> tuple:
         """Numbers of tokens, groups and links, the groups' digest, and the distinct linked pairs with their uses."""
-        joined = (b"".join(map(tokens.__getitem__, ids.tolist())) for tokens, ids in zip(self.tokens, (a, b)))
-        if len(text) < 2 or any(own != text for own in joined):
+        # A byte-level tokenizer always gives back the bytes it got; the other one may change characters.
+        if len(text) < 2 or b"".join(map(self.tokens[1].__getitem__, b.tolist())) != text:
             return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
         of_a, of_b, cut_a, cut_b = overlaps(np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]))
         pairs, times = np.unique(a[of_a].astype(np.int64) << 32 | b[of_b], return_counts=True)
