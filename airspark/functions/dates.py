@@ -50,11 +50,6 @@ def weekend_flag(ts) -> Column:
     return F.when(F.weekday(_col(ts)) >= 5, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def hour_start(ts) -> Column:
-    """The timestamp cut to its clock hour."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
-
-
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -62,3 +57,18 @@ def _epoch() -> Column:
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
     return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts).cast("timestamp_ntz"))
+
+
+def hour_number(ts) -> Column:
+    """Clock hours since 1970-01-01 00:00, so that neighbouring hours differ by one."""
+    return F.floor(epoch_micros(ts) / F.lit(3_600_000_000)).cast("long")
+
+
+def hour_time(number) -> Column:
+    """The zone-less timestamp at which the hour of this number starts."""
+    return F.timestamp_add("HOUR", _col(number), _epoch())
+
+
+def hour_start(ts) -> Column:
+    """The timestamp cut to its clock hour."""
+    return hour_time(hour_number(ts))

@@ -173,6 +173,22 @@ def yearly_average_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ daily colour level
 
+def daily_sums(readings: DataFrame) -> DataFrame:
+    """``dt, station_code, item_code, _sum, _n``: what the daily report needs of the readings."""
+    return _partial_by_code(readings, calendar_date("measurement_date").alias("dt"))
+
+
+def color_level_of_sums(sums: DataFrame, stations: DataFrame, items: DataFrame) -> DataFrame:
+    """The daily colour-level report from sums and counts by day and codes."""
+    named = enrich_codes(sums, stations, items)
+    merged = _merge_partials(named, ["dt", "station_name_district", "item_name"])
+    banded = merged.join(broadcast_if_bounded(thresholds_by_name(items)), "item_name", "left")
+    return banded.select(
+        "dt", "station_name_district", "item_name",
+        exact_mean("_sum", "_n").alias("avg_val"),
+        color_band_of_sum("_sum", "_n", "good_blue", "normal_green", "bad_yellow").alias("lvl"))
+
+
 def daily_color_level(readings: DataFrame, stations: DataFrame, items: DataFrame) -> DataFrame:
     """Daily mean per district and pollutant name, with its colour band.
 
@@ -181,14 +197,7 @@ def daily_color_level(readings: DataFrame, stations: DataFrame, items: DataFrame
     name finds no thresholds. The band is decided on the exact, unrounded
     mean; ``avg_val`` is that mean rounded half up to 10 decimals.
     """
-    partial = _partial_by_code(readings, calendar_date("measurement_date").alias("dt"))
-    named = enrich_codes(partial, stations, items)
-    merged = _merge_partials(named, ["dt", "station_name_district", "item_name"])
-    banded = merged.join(broadcast_if_bounded(thresholds_by_name(items)), "item_name", "left")
-    return banded.select(
-        "dt", "station_name_district", "item_name",
-        exact_mean("_sum", "_n").alias("avg_val"),
-        color_band_of_sum("_sum", "_n", "good_blue", "normal_green", "bad_yellow").alias("lvl"))
+    return color_level_of_sums(daily_sums(readings), stations, items)
 
 
 def daily_color_level_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,8 @@
 """Reports kept up to date while readings stream in.
 
-* ``stream_daily_color_level``: a streaming aggregation keeps the sum and
-  count of values per (day, station code, item code) in Spark's state
-  store, with no watermark, so a reading that arrives late, however old,
-  still updates its day. Each micro-batch stores the groups it changed,
-  and every few batches the newest totals are stored as a base; the
-  report is built from the newest totals of every group, with the name
-  lookups and colour bands of the batch report, so it equals the batch
-  report over everything consumed.
+* ``stream_daily_color_level``: the stored daily report takes in each batch
+  of readings, late ones too, and rewrites only the rows they belong to. The
+  names and colour bands are those of the tables at its first start.
 * ``stream_peak_no2``: keeps the rows at the highest NO2 seen so far; a
   higher value replaces them and an equal value adds to them.
 * ``stream_weekend_counts``: running counts of not-good valid readings on
@@ -27,17 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspark import schemas
-from airspark.functions import calendar_date, exact_mean, weekend_flag
-from airspark.operators.joins import broadcast_if_bounded, enrich_codes, thresholds_by_name
-from airspark.functions import color_band_of_sum
+from airspark.functions import exact_mean, weekend_flag
 from airspark.plans.analysis import classify, not_good
 from airspark.plans.reports import peak_measurements
 from airspark.session import job_dir
 from airspark.sources.tables import load_tables
-from airspark.streaming.common import (FILES_PER_BATCH, batch_copies, latest_batch, read_batches,
-                                       run_until_caught_up, stream_table, write_batch_once)
-
-GROUP = ["dt", "station_code", "item_code"]
+from airspark.streaming.color_level_stream import COMPACT_EVERY, ColorLevelTables
+from airspark.streaming.common import (FILES_PER_BATCH, latest_batch, read_batches, run_until_caught_up, stream_table,
+                                       write_batch_once)
 
 
 def _start(stream: DataFrame, fn, root: str, mode: str = "update"):
@@ -55,69 +47,24 @@ def _readings_stream(spark: SparkSession, source_folder: str, files_per_batch: i
 
 # ------------------------------------------------------ daily colour level
 
-_TOTALS_SCHEMA = ("dt date, station_code bigint, item_code bigint, _sum decimal(28,6), "
-                  "_n bigint, batch_id bigint")
-# Every this many batches the newest totals are stored as a base, so readers
-# need only the base and the batches after it.
-COMPACT_EVERY = 20
-
-
-def _newest(changes: DataFrame) -> DataFrame:
-    return (changes.groupBy(*GROUP)
-            .agg(F.max_by(F.struct("_sum", "_n", "batch_id"), "batch_id").alias("_t"))
-            .select(*GROUP, "_t._sum", "_t._n", "_t.batch_id"))
-
-
-def newest_totals(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    """The newest (sum, count) of every group: the latest base plus the batches after it."""
-    root = root.rstrip("/")
-    since, base = latest_batch(spark, f"{root}/totals_base", upto)
-    paths = [p for _, p in batch_copies(spark, f"{root}/totals", since, upto)]
-    parts = [spark.read.schema(_TOTALS_SCHEMA).parquet(base)] if base else []
-    if paths:
-        parts.append(spark.read.schema(_TOTALS_SCHEMA).parquet(*paths))
-    if not parts:
-        return spark.createDataFrame([], _TOTALS_SCHEMA)
-    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _newest(changes)
-
-
-def _store_totals(df: DataFrame, batch_id: int, root: str, compact_every: int) -> None:
-    write_batch_once(df.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                     f"{root.rstrip('/')}/totals", batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        base = newest_totals(df.sparkSession, root, upto=batch_id)
-        write_batch_once(base, f"{root.rstrip('/')}/totals_base", batch_id)
+def start_daily_color_level(spark: SparkSession, source_folder: str, stations: DataFrame, items: DataFrame, root: str,
+                            files_per_batch: int = FILES_PER_BATCH, compact_every: int = COMPACT_EVERY):
+    """Start (or resume) the maintained daily report over given names; returns the running query."""
+    tables = ColorLevelTables(spark, root)
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        names = [df if batch_id == 0 else df.limit(0) for df in (stations, items)]
+        tables.apply(batch_id, batch, *names, compact_every)
 
-def start_daily_color_level(spark: SparkSession, source_folder: str, root: str,
-                            files_per_batch: int = FILES_PER_BATCH, compact_every: int = COMPACT_EVERY):
-    """Start (or resume) the streaming daily totals; returns the running query."""
-    totals = (_readings_stream(spark, source_folder, files_per_batch)
-              .groupBy(calendar_date("measurement_date").alias("dt"), "station_code", "item_code")
-              .agg(F.sum("average_value").alias("_sum"), F.count("average_value").alias("_n")))
-    return _start(totals, lambda df, bid: _store_totals(df, bid, root, compact_every), root)
-
-
-def maintained_color_level(spark: SparkSession, root: str, stations: DataFrame,
-                           items: DataFrame) -> DataFrame:
-    """The daily colour-level report from the newest totals of every group."""
-    newest = newest_totals(spark, root).select(*GROUP, "_sum", "_n")
-    named = enrich_codes(newest, stations, items)
-    merged = (named.groupBy("dt", "station_name_district", "item_name")
-              .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))
-    banded = merged.join(broadcast_if_bounded(thresholds_by_name(items)), "item_name", "left")
-    return banded.select(
-        "dt", "station_name_district", "item_name", exact_mean("_sum", "_n").alias("avg_val"),
-        color_band_of_sum("_sum", "_n", "good_blue", "normal_green", "bad_yellow").alias("lvl"))
+    return _start(_readings_stream(spark, source_folder, files_per_batch), take, root, mode="append")
 
 
 def stream_daily_color_level(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the readings until caught up; the maintained daily colour-level report."""
+    """Stream the readings until caught up; the daily colour-level report as stored after the last batch."""
     root = root or job_dir(spark, "color-level-stream")
-    run_until_caught_up(start_daily_color_level(spark, data_dir, root))
     t = load_tables(spark, data_dir)
-    return maintained_color_level(spark, root, t.stations, t.items)
+    run_until_caught_up(start_daily_color_level(spark, data_dir, t.stations, t.items, root))
+    return ColorLevelTables(spark, root).report()
 
 
 # ---------------------------------------------------------------- peak NO2

@@ -18,6 +18,7 @@ from airspark.plans import merge, reports
 from airspark.plans.analysis import classify, weekend_counts
 from airspark.sources import feed as feedparse
 from airspark.sources.tables import load_tables
+from airspark.streaming.color_level_stream import ColorLevelTables
 from airspark.streaming import common, feed_stream, report_stream
 from tests.helpers import same_rows
 
@@ -149,10 +150,10 @@ def test_stream_reports_match_batch(spark, small, scratch):
     t = load_tables(spark, small)
 
     root = os.path.join(scratch, "color")
-    common.run_until_caught_up(report_stream.start_daily_color_level(spark, source, root,
+    common.run_until_caught_up(report_stream.start_daily_color_level(spark, source, t.stations, t.items, root,
                                                                      compact_every=2, files_per_batch=1))
-    assert common.batch_copies(spark, os.path.join(root, "totals_base"))
-    ok, why = same_rows(rows(report_stream.maintained_color_level(spark, root, t.stations, t.items)),
+    assert common.batch_copies(spark, os.path.join(root, "report_base"))
+    ok, why = same_rows(rows(ColorLevelTables(spark, root).report()),
                         rows(reports.daily_color_level(t.readings, t.stations, t.items)))
     assert ok, why
 
@@ -169,20 +170,15 @@ def test_stream_reports_match_batch(spark, small, scratch):
         rows(weekend_counts(classify(t.readings, t.items))))
 
 
-def test_watermark_drops_late_days(spark, scratch, small):
-    source = os.path.join(scratch, "in")
-    os.makedirs(source)
-    info = os.path.join(small, "measurement_info.parquet")
-    n = pq.read_metadata(info).num_rows
-    write_slices(source, "measurement_info", info, [n // 2])
-    root = os.path.join(scratch, "means")
-    common.run_until_caught_up(report_stream.start_daily_means(spark, source, root, "1 day"))
-    final = report_stream.final_daily_means(spark, root)
-    readings = load_tables(spark, small).readings
-    exact = (readings.where(F.col("measurement_date").isNotNull())
-             .groupBy(F.to_date("measurement_date").alias("dt"), "station_code", "item_code")
-             .agg(F.count("average_value").alias("n")))
-    joined = final.join(exact, ["dt", "station_code", "item_code"], "left")
-    # An emitted day never claims more values than the day holds.
-    assert joined.where(F.col("n").isNull() | (F.col("n_values") > F.col("n"))).count() == 0
-    assert final.count() > 0
+def test_watermark_drops_late_days(spark, scratch):
+    """Once the 9th has been seen, the 1st is final; a reading of that day that comes later is dropped."""
+    source, root = os.path.join(scratch, "in"), os.path.join(scratch, "means")
+    deliveries = [["2024-01-01 01:00", "2024-01-01 02:00", "2024-01-09 00:00"], ["2024-01-01 03:00", "2024-01-08 20:00"],
+                  ["2024-01-20 00:00"]]
+    for number, times in enumerate(deliveries):
+        os.makedirs(f"{source}/{number}")
+        frame = readings(spark, [(ts(t), 101, 3, number + 1, 0) for t in times])
+        pq.write_table(frame.toArrow(), f"{source}/{number}/measurement_info.parquet")
+        common.run_until_caught_up(report_stream.start_daily_means(spark, source, root, "1 day", files_per_batch=1))
+    final = {str(r["dt"]): (float(r["avg_val"]), r["n_values"]) for r in report_stream.final_daily_means(spark, root).collect()}
+    assert final == {"2024-01-01": (1.0, 2), "2024-01-08": (2.0, 1), "2024-01-09": (1.0, 1)}
