@@ -50,7 +50,7 @@ def test_heatmap_has_a_column_for_each_month(spark, small):
 
 
 def test_database_job_reports_from_what_the_database_holds(spark, small):
-    target = {"url": ingest.private_database_url("whole_job"), "properties": {"driver": ingest.DERBY_DRIVER}}
+    target = {"url": ingest.private_database_url(spark, "whole_job"), "properties": {"driver": ingest.DERBY_DRIVER}}
     want = rows(reports.daily_color_level_report(spark, small))
     for loads in (1, 2):  # after a second load every pollutant has two rows of thresholds, hence two of each result
         ok, why = same_rows(rows(database_job.database_etl_job(spark, small, **target)), want * loads)

@@ -92,7 +92,7 @@ def test_jdbc_round_trip(spark, scratch):
 def test_jdbc_load_returns_only_the_rows_it_added(spark, scratch):
     folder = b.write_tables(os.path.join(scratch, "data"),
                             measurement_station_info=b.stations(spark))
-    target = {"url": ingest.private_database_url("two_loads"), "properties": {"driver": ingest.DERBY_DRIVER}}
+    target = {"url": ingest.private_database_url(spark, "two_loads"), "properties": {"driver": ingest.DERBY_DRIVER}}
     first = rows(ingest.jdbc_load_stations(spark, folder, **target))
     second = rows(ingest.jdbc_load_stations(spark, folder, **target))
     assert sorted(first) == sorted(second) == sorted(b.STATIONS)
