@@ -25,9 +25,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-               most: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a stored table of narrow rows: broadcast if it has at most ``most`` rows, else by shuffle."""
-    return df.join(F.broadcast(small) if small.count() <= most else small, on, how)
+               most: int = BROADCAST_ROWS, values: str = "1") -> DataFrame:
+    """Join a stored table of narrow rows: broadcast if it has at most ``most`` rows, else by shuffle.
+
+    A row that holds an array counts as often as the expression ``values`` says.
+    """
+    held = small.agg(F.sum(F.expr(values))).first()[0] or 0
+    return df.join(F.broadcast(small) if held <= most else small, on, how)
 
 
 def largest(table: DataFrame, column: str, most: int) -> pa.Table:
