@@ -18,12 +18,13 @@ otherwise shuffled with the lines like any other join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspark import schemas
 from airspark.operators.joins import broadcast_if_bounded
-from airspark.session import checkpointed
+from airspark.session import checkpointed, job_dir
+from airspark.sources.snapshots import write_new_copy
 
 # Text that stands for a missing value in a delivered field.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
@@ -81,6 +82,25 @@ def null_token(value) -> Column:
     return value.isin(*NULL_TOKENS)
 
 
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder, in the shape that ``parse_lines`` takes.
+
+    Every newline ends a line, even inside quotes, so large files are read by
+    many tasks at once. Only ``line_no`` 1 is exact: it marks each file's first
+    line, and all others have 2. Files go by their names without the folder.
+    """
+    # Spark gives names as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.monotonically_increasing_id().alias("line_id"), name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    # Numbers depend on how the files are split, so they are stored before anything is compared with them.
+    lines = spark.read.parquet(write_new_copy(lines, job_dir(spark, "delivered-lines")))
+    first = lines.where("block = 0").groupBy("file_name").agg(F.min("line_id").alias("first"))
+    return (lines.join(broadcast_if_bounded(checkpointed(first)), "file_name")
+            .select("line_id", "file_name", F.when(F.col("line_id") == F.col("first"), 1).otherwise(2).alias("line_no"), "line"))
+
+
 # ----------------------------------------------------------------- headers
 
 def header_fields(feed: DataFrame) -> DataFrame:

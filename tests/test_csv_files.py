@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from airspark import schemas
-from airspark.sources import csv_files
+from airspark.plans import ingest
+from airspark.sources import catalog, csv_files
 
 
 def write(folder, name, text):
@@ -41,3 +42,31 @@ def test_header_collision_is_an_error(spark):
     with pytest.raises(ValueError):
         csv_files.normalize_headers(df)
     assert csv_files.normalize_name("\ufeff Very bad(Red) ") == "very_bad_red"
+
+
+def test_files_load_however_they_are_split(spark, scratch):
+    # Made-up deliveries: other column orders, a byte-order mark, carriage returns, a newline inside quotes, no last newline.
+    head = "Measurement date,Station code,Item code,Average value,Instrument status"
+    rows = [f"2024-01-01 {h:02d}:00,{100 + h},1,0.{h:03d},0" for h in range(24)]
+    files = {"a.csv": "\n".join([head, *rows, ""]),
+             "b +1é.csv": "\ufeffInstrument status,Item code,Station code,Average value,Measurement date\r\n0,3,101.0,NA,2024-01-02 00:00\r\n\r\n",
+             "c.csv": f'{head}\n"2024-01-03 00:00",101,"1\n",.5,0\n{head}\n2024-01-03 01:00,101,1,.5,0', "d.csv": head, "e.csv": ""}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    held = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for size in ("50b", "1m"):
+        try:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+            database = catalog.run_database(spark, f"files_{size}")
+            loaded = ingest.load_csv_files(spark, scratch, f"{database}.readings", f"{database}.aside")
+        finally:
+            for key, value in held.items():
+                spark.conf.set(key, value)
+        got = sorted((r["file_name"], str(r["measurement_date"]), r["station_code"], r["average_value"]) for r in loaded.collect())
+        assert got == [*(("a.csv", f"2024-01-01 {h:02d}:00:00", 100 + h, Decimal(h) / 1000) for h in range(24)),
+                       ("b +1é.csv", "2024-01-02 00:00:00", 101, None), ("c.csv", "2024-01-03 01:00:00", 101, Decimal("0.5"))]
+        assert spark.table(f"{database}.readings").count() == 26
+        aside = sorted((r["file_name"], r["line_no"], r["line"]) for r in spark.table(f"{database}.aside").collect())
+        assert aside == [("c.csv", None, line) for line in sorted(['"2024-01-03 00:00",101,"1', '",.5,0', head])]
