@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -61,16 +62,21 @@ def gallop(shorter: list[int], longer: list[int]) -> list[int]:
 
     Both ascend without repeats, and no value exceeds the last of ``longer``.
     """
-    ranks, at, last = [], 0, len(longer) - 1
+    ranks, at, last, here = [], 0, len(longer) - 1, longer[0] if longer else 0
+    add = ranks.append
     for value in shorter:
-        if longer[at] < value:
+        if here < value:
             stop, step = at, 1
             while longer[stop] < value:
                 at, stop = stop + 1, min(stop + step, last)
                 step *= 2
-            at = bisect_left(longer, value, at, stop)
-        ranks.append(at)
-        at += longer[at] == value  # the next value is greater
+            if at < stop:
+                at = bisect_left(longer, value, at, stop)
+            here = longer[at]
+        add(at)
+        if here == value and at < last:  # the next value is greater
+            at += 1
+            here = longer[at]
     return ranks
 
 
@@ -147,9 +153,15 @@ class Aligner:
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
 
+@lru_cache(maxsize=1)
+def aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
+    """One aligner for each Python process, which keeps the pre-tokens it knows from task to task."""
+    return Aligner(tokenizer_json, piece_model)
+
+
 def _aligned(tokenizer_json: str, piece_model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from Aligner(tokenizer_json, piece_model).rows(batches)
+        yield from aligner(tokenizer_json, piece_model).rows(batches)
 
     return run
 
