@@ -16,6 +16,7 @@ CASES = {
     "hourly_series_filled": (series.hourly_series_filled, series.HOURLY_SERIES_FILLED_SQL),
     "unusual_readings": (series.unusual_readings, series.UNUSUAL_READINGS_SQL),
     "station_neighbour_comparison": (series.station_neighbour_comparison, series.STATION_NEIGHBOUR_COMPARISON_SQL),
+    "peak_eight_hour_mean": (series.peak_eight_hour_mean, series.PEAK_EIGHT_HOUR_MEAN_SQL),
     "weekend_difference_test": (lambda spark, folder: hypotheses.weekend_difference_test(spark, folder).drop("p_value"),
                                 hypotheses.WEEKEND_DIFFERENCE_SQL),
 }
@@ -69,3 +70,14 @@ def test_weekends_without_enough_days_have_no_test(spark):
     assert (found[3]["weekend_days"], found[3]["p_value"]) == (1, None)
     assert (found[5]["t_value"], found[5]["df"], found[5]["p_value"]) == (None, None, None)
     assert (found[6]["t_value"], found[6]["df"]) == (13.0, 1.0) and found[6]["p_value"] == round(two_sided(13, 1), 6)
+
+
+def test_running_means_cross_midnight_and_skip_gaps(spark):
+    # Six known hours of the eight up to 02:00, the earliest of two equal peaks, and a day with too few hours.
+    hours = [("2023-12-31 19:10", 1), ("2023-12-31 20:00", 1), ("2023-12-31 22:00", 2), ("2023-12-31 23:00", 2),
+             ("2024-01-01 01:00", 3), ("2024-01-01 02:00", 4), ("2024-01-05 00:00", 9)]
+    frame = readings(spark, [(ts(at), 1, 3, D(value), 0) for at, value in hours])
+    assert [tuple(r) for r in series.peak_running_means(frame).collect()] == [
+        (1, 3, dt.date(2024, 1, 1), D("2.1666666667"), ts("2024-01-01 02:00"), 6)]
+    flat = readings(spark, [(ts(f"2024-01-01 {h:02d}:30"), 1, 3, D(5), 0) for h in range(24)])
+    assert [tuple(r)[3:] for r in series.peak_running_means(flat).collect()] == [(D(5), ts("2024-01-01 05:00"), 6)]
