@@ -145,6 +145,13 @@ def test_pivot_items_and_complete_cases(spark):
     assert [r[1] for r in analysis.complete_cases(wide, ["SO2", "NO2"]).collect()] == [101]
 
 
+def test_wide_readings_stay_spread_over_all_partitions(spark):
+    """Small partitions are not merged, so that no task holds the cells of many."""
+    data = [(b.ts(f"2024-01-{day:02} 00:00"), 101, item, D("0.01"), 0) for day in range(1, 29) for item in (1, 3)]
+    wide = analysis.pollutant_pair_wide(b.readings(spark, data), b.items(spark))
+    assert wide.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and wide.count() == 28
+
+
 def test_station_month_matrix_edge(edge):
     readings, _, _ = edge
     matrix = analysis.station_month_matrix(analysis.station_monthly(readings))
