@@ -7,6 +7,7 @@ on more files resumes from the first run's checkpoint.
 
 import os
 import time
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ from airspark.sources import feed as feedparse
 from airspark.sources.tables import load_tables
 from airspark.streaming.color_level_stream import ColorLevelTables
 from airspark.streaming import common, feed_stream, report_stream
+from tests.builders import readings, ts
 from tests.helpers import same_rows
 
 
@@ -177,7 +179,7 @@ def test_watermark_drops_late_days(spark, scratch):
                   ["2024-01-20 00:00"]]
     for number, times in enumerate(deliveries):
         os.makedirs(f"{source}/{number}")
-        frame = readings(spark, [(ts(t), 101, 3, number + 1, 0) for t in times])
+        frame = readings(spark, [(ts(t), 101, 3, Decimal(number + 1), 0) for t in times])
         pq.write_table(frame.toArrow(), f"{source}/{number}/measurement_info.parquet")
         common.run_until_caught_up(report_stream.start_daily_means(spark, source, root, "1 day", files_per_batch=1))
     final = {str(r["dt"]): (float(r["avg_val"]), r["n_values"]) for r in report_stream.final_daily_means(spark, root).collect()}
