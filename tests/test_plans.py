@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from airspark.operators import joins
 from airspark.plans import analysis, quality, reports
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -78,3 +79,11 @@ def test_merge_splits_readings_by_delivered_days(spark, folder):
     text = plan(merge.merge_readings(t.readings, delivered))
     assert "BroadcastHashJoin [_day" in text
     assert "LeftSemi" in text and "LeftAnti" in text
+
+
+def test_partitions_grow_with_the_rows(spark, monkeypatch):
+    """A task's share of the rows stays bounded however large the table is."""
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    table = spark.range(500)
+    assert joins.dealt_by(table.where("id > 3"), ["id"], table).rdd.getNumPartitions() == 50
+    assert joins.dealt_by(table, ["id"], table.limit(5)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
