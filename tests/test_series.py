@@ -55,6 +55,18 @@ def test_neighbours_across_the_date_line_and_the_pole(spark):
     assert {tuple(r) for r in series.neighbours(frame).collect()} == {(1, 2), (2, 1), (3, 4), (4, 3), (1, 5), (5, 1), (2, 5), (5, 2)}
 
 
+def test_many_neighbours_at_one_place(spark):
+    """Each of 600 stations has 599 neighbours in every hour, which would make 34 million rows if they were joined."""
+    codes = range(1, 601)
+    places = stations(spark, [(c, "x", "y", D("37.5"), D(127)) for c in codes])
+    frame = readings(spark, [(ts("2024-01-05 00:00"), c, 3, D(c), 0) for c in codes])
+    days = frame.crossJoin(spark.range(96)).selectExpr(
+        "timestampadd(HOUR, id, measurement_date) as measurement_date", "station_code", "item_code", "average_value", "instrument_status")
+    found = {r["station_code"]: tuple(r)[2:] for r in series.compare_neighbours(days, places).collect()}
+    total = sum(codes)
+    assert found == {c: ("2024-01", 96, c, pytest.approx((total - c) / 599), 599) for c in codes}
+
+
 def test_student_probabilities():
     for t in (0.0, 0.1, 1.0, 3.0, 50.0):
         assert math.isclose(two_sided(t, 1), 1 - 2 / math.pi * math.atan(t), abs_tol=1e-12)
