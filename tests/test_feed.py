@@ -220,6 +220,14 @@ def test_resumable_load_after_stops(spark, scratch):
     assert quarantined == sorted(want_bad)
 
 
+def test_gaps_between_line_ids_make_no_units(spark, scratch):
+    df, raw = odd_feed(spark)
+    apart = df.withColumn("line_id", F.col("line_id") * 1_000_000_000)
+    root = os.path.join(scratch, "load")
+    assert ingest.resumable_feed_load(spark, apart, root, stop_after_units=3) == 1
+    assert sorted(tuple(r) for r in ingest.read_resumable_output(spark, root).collect()) == sorted(brute_force(raw)[0])
+
+
 def test_ingest_appends_and_quarantines(spark):
     df, raw = odd_feed(spark)
     db = catalog.run_database(spark, "feed_test")
