@@ -4,7 +4,7 @@ Texts are cut into chunks at boundaries that only the lines themselves decide, s
 a passage has the same chunks wherever it stands: a hash of each line makes it a
 boundary, the more surely the more words it has, and every line of three words is
 one. A chunk reaches from one boundary line to the next, both included. Chunks are
-looked up in the whole corpus and compared byte for byte.
+looked up in the whole corpus and compared by SHA-256.
 
 Neighbouring chunks that follow one another in the same earlier place join up to a
 passage. It is cut only where that earlier place stays untouched, so whatever goes
@@ -115,12 +115,13 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORD
         _hashed_chunks(least_words), "id_key long, text_key long, first long, last long, before long, after long, "
                                      "start long, size long, hash long, body binary"))
     repeated = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    again = stored(join_small(chunks, repeated, ["hash"], "inner", most=1_000_000), "repeated-chunks")
-    # Grouping by the bytes themselves is the comparison; the hash only narrowed down what to compare.
-    source = again.groupBy("hash", "body").agg(F.min(F.struct("id_key", "text_key", "first", "last")).alias("source"))
+    # The short hash only narrows down what to compare; digests spare the shuffles the chunks themselves.
+    again = stored(join_small(chunks, repeated, ["hash"], "inner", most=1_000_000).drop("hash")
+                   .withColumn("body", F.unhex(F.sha2("body", 256))), "repeated-chunks")
+    source = again.groupBy("body").agg(F.min(F.struct("id_key", "text_key", "first", "last")).alias("source"))
     # A chunk can't go for one that it overlaps, as in a run of equal lines.
     apart = ((F.col("id_key") != F.col("from_id")) | (F.col("text_key") != F.col("from_text")) | (F.col("first") > F.col("from_last")))
-    matched = again.join(source, ["hash", "body"]).drop("hash", "body").select(
+    matched = again.join(source, ["body"]).drop("body").select(
         "*", *(F.col("source")[i].alias(c) for i, c in zip(("id_key", "text_key", "first", "last"), SOURCE))).drop("source").where(apart)
     found = stored(_passages(matched, least_words), "repeated-passages")
     # Sources that may lose a line themselves don't count.
@@ -134,7 +135,8 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORD
             .unionByName(_copies(keyed).select("id_key", "text_key", F.lit(True).alias("copy")), allowMissingColumns=True)
             .groupBy(F.col("id_key").alias("__id_key"), F.col("text_key").alias("__text_key"))
             .agg(F.sort_array(F.collect_set("cut")).alias("__cuts"), F.max("copy").alias("__copy")))
-    marked = join_small(keyed, stored(cuts, "cuts"), ["__id_key", "__text_key"], values="1 + size(__cuts)")
+    # Cuts grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    marked = keyed.join(stored(cuts, "cuts").hint("shuffle_hash"), ["__id_key", "__text_key"], "left")
     # What stays lies between the cuts, which may overlap; the line break after a cut goes with it.
     count, raw = F.size("__cuts"), F.col("text").cast("binary")
     stop = lambda cut: cut["start"] + cut["size"] + 1

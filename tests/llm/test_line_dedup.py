@@ -75,3 +75,10 @@ def test_copies_of_many_texts_end_empty(docs):
 def test_clashing_columns_pass_through(docs):
     df = docs([(1, "a\nb")]).selectExpr("*", "'x' as hash", "2 as start", "3 as body", "4 as key")
     assert remove_repeated_passages(df).select("hash", "start", "body", "key").first() == ("x", 2, 3, 4)
+
+
+def test_cuts_are_not_broadcast(docs, capsys):
+    rows = [(d, "\n".join([f"document {d}", *PASSAGE])) for d in (1, 2)]
+    remove_repeated_passages(docs(rows)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
