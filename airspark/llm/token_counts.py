@@ -25,34 +25,31 @@ FREQUENT = 1 << 18
 _FLUSH = 1 << 19
 
 
-def _distinct_pieces(tokenizer_json: str):
-    """Arrow batches of texts to their distinct pre-tokens and uses, one row per task and pre-token or few more."""
+def _distinct_pieces(tokenizer_json: str, places: int = 1 << 21):
+    """Arrow batches of texts to their distinct pre-tokens and uses, one row per task and pre-token or few more.
+
+    A table of fixed size finds the row of a pre-token seen before, so a slice costs the same however many are
+    known. Those that share a place push each other out and get another row when they return.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(tokenizer_json)
-        known, pieces, seen, uses, held = np.zeros(0, np.uint64), [], [], [], 0
-
-        def flush():
-            hashes, which = np.unique(np.concatenate(seen), return_inverse=True)
-            total = np.bincount(which, weights=np.concatenate(uses), minlength=len(hashes)).astype(np.int64)
-            new = np.concatenate([h for h, _ in pieces])
-            text = pa.array([p for _, own in pieces for p in own], pa.string())
-            return pa.RecordBatch.from_arrays([text.take(pa.array(np.argsort(new))), pa.array(total)], ["piece", "uses"])
-
+        keys, at = np.zeros(places, np.uint64), np.zeros(places, np.int64)
+        pieces, uses = [], np.zeros(0, np.int64)
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 points, starts, ends, _, hasher, _ = splitter.split(data, offsets)
                 hashes, first, counts = np.unique(hasher(starts, ends), return_index=True, return_counts=True)
-                seen.append(hashes)
-                uses.append(counts)
-                new = ~np.isin(hashes, known, assume_unique=True)
-                pieces.append((hashes[new], strings(points, starts[first[new]], ends[first[new]])))
-                known = np.union1d(known, hashes[new])
-                held += len(hashes)
-                if len(known) > _FLUSH or held > 8 * _FLUSH:
-                    yield flush()
-                    known, pieces, seen, uses, held = np.zeros(0, np.uint64), [], [], [], 0
-        if seen:
-            yield flush()
+                place = hashes & np.uint64(places - 1)
+                new = keys[place] != hashes
+                uses[at[place[~new]]] += counts[~new]
+                keys[place[new]], at[place[new]] = hashes[new], len(uses) + np.arange(np.count_nonzero(new))
+                pieces += strings(points, starts[first[new]], ends[first[new]])
+                uses = np.append(uses, counts[new])
+                if len(uses) > _FLUSH:
+                    yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(uses)], ["piece", "uses"])
+                    keys[:], pieces, uses = 0, [], np.zeros(0, np.int64)
+        if pieces:
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(uses)], ["piece", "uses"])
 
     return run
 
