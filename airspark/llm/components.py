@@ -9,11 +9,11 @@ from airspark.llm.storage import stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node around it."""
+    """Link each node's larger neighbours to the smallest node around it: a row for each link, repeats included."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least"))
     return (both.join(least, "a").where("b > a")
-            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

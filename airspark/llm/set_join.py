@@ -35,8 +35,10 @@ from airspark.llm.text_arrays import mix, shingles, slices, words
 SAMPLE = 64
 #: Rows that a shingle of a large set costs: one in its list, one to count by.
 LIST_ROWS = 2
-#: Rounds of comparing lists with a central member before all that remains is compared in pairs.
+#: Most rounds of comparing lists with a central member before all that remains is compared in pairs.
 ROUNDS = 3
+#: Pairs looked through in a list at about the cost of one more round for a row of it.
+PAIRS = 100
 
 
 def spare(size: int, percent: int) -> int:
@@ -158,7 +160,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _large_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect whatever large sets are connected."""
     lists = stored(sets.select("node", "n", F.size("shared").alias("k"), F.explode("rarest").alias("shingle")), "lists")
-    links, own = None, F.col("node")
+    links, own, size = None, F.col("node"), lists.count()
     possible = lambda k, m, n, o: _linked(F.least(k, m), n, o, percent)
     for _ in range(ROUNDS):
         # The set with the fewest shingles of its own is the likeliest to link to the others.
@@ -173,18 +175,24 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
         # The center is done with. A list goes on while it holds sets that are not connected.
         joined = around.where(own != F.col("c.node")).select(*lists.columns).join(members(links), "node", "left")
         joined = stored(joined.withColumn("component", F.coalesce("component", "node")), "lists-left")
-        going = joined.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        lists = stored(joined.join(going.select("shingle"), "shingle", "left_semi"), "lists")
-        if lists.isEmpty():
+        going = (joined.groupBy("shingle", "component").agg(F.count("*").alias("part")).groupBy("shingle")
+                 .agg(F.max_by("component", "part").alias("main"), F.max("part").alias("part"), F.sum("part").alias("sets"))
+                 .where("part < sets").drop("part"))
+        left = stored(joined.join(going, "shingle"), "lists")
+        # Only sets outside a list's main component have yet to meet the others there.
+        remaining = left.where("component <> main").agg(F.sum("sets")).first()[0]
+        if remaining is None:
             return links
-        lists, left = lists.select("node", "n", "k", "shingle"), lists
+        if remaining <= PAIRS * size:
+            break
+        lists = left.select("node", "n", "k", "shingle")
     # Two sets may share many lists; they meet in the first of those only.
     left = stored(left.join(sets.select("node", "rarest"), "node"), "lists-last")
     # What comes before that list's shingle in either set can't be common to them.
     left = left.withColumn("k", F.col("k") - F.array_position("rarest", F.col("shingle")) + 1)
     other = left.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "k", "component", "rarest")))
-    pairs = (left.join(other, "shingle").where(
-        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
+    pairs = (left.where("component <> main").join(other, "shingle").where(
+        ((F.col("component_b") == F.col("main")) | (F.col("node") < F.col("node_b"))) & (F.col("component") != F.col("component_b"))
         & possible(F.col("k"), F.col("k_b"), F.col("n"), F.col("n_b"))
         & (F.get(F.array_intersect("rarest", "rarest_b"), F.lit(0)) == F.col("shingle")))
         .select(own.alias("a"), F.col("node_b").alias("b")))

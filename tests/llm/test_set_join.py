@@ -58,6 +58,17 @@ def test_groups_equal_brute_force(docs, monkeypatch, size, percent, rounds):
     assert Counter(map(tuple, similar_groups(docs(rows), size, percent).collect())) == brute_force(rows, size, percent)
 
 
+def test_texts_with_much_in_common_but_no_links_take_one_round(docs, monkeypatch):
+    """Made-up texts that share their first 150 words: too few to link, so further central members would not help."""
+    steps, stored = [], set_join.stored
+    monkeypatch.setattr(set_join, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    shared = [f"shared{i}" for i in range(150)]
+    rows = [(k, " ".join(shared + [f"own{k}x{i}" for i in range(30)])) for k in range(12)]
+    rows += [(20, rows[4][1] + " more"), (21, rows[7][1] + " words")]
+    assert Counter(map(tuple, similar_groups(docs(rows)).collect())) == brute_force(rows, 5, 80)
+    assert steps.count("links") == 1 and "last-links" in steps
+
+
 def test_one_of_each_group_stays(docs):
     text = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(4, text), (2, text.upper()), (2, text.upper()), (None, text), (7, None), (8, ""), (9, "other words"), (9, "more")]
