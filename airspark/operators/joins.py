hourly_series_filled: deal readings by series, so gaps need no second pass

Symptom: the query wrote 284 MB and read 538 MB of shuffle data for 0.04 GB of readings.
Evidence: hours were dealt by series and day. The last hour of each day then had to be found in a pass of its own and joined back, so everything shuffled was read twice.
Fix: deal readings by series, where a window finds the hour before each gap. A series with over a million readings is first reduced to its hours by many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2152 -> 1436 s, shuffle 2.84 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.55 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 10350 -> 8494 s, shuffle 16.92 -> 11.04 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 9.35 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 2065 -> 1724 s, shuffle 2.84 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.55 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -28,16 +28,16 @@ def broadcast_if_bounded(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> Dat
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
-def dealt_by(df: DataFrame, keys: list[str], source: DataFrame) -> DataFrame:
+def dealt_by(df: DataFrame, keys: list[str], source: DataFrame, finer: int = 1) -> DataFrame:
     """``df`` dealt by ``keys`` over so many partitions that none gets much more than ``TASK_ROWS`` rows.
 
     ``source`` is the stored table that ``df`` comes from; its rows are counted,
     which a columnar file answers without being read. The number is given so that
     adaptive execution does not merge partitions: readings compress so well that
     a merged one of moderate size holds millions of groups, all of which an
-    aggregation keeps in memory.
+    aggregation keeps in memory. Large groups fall unevenly; ``finer`` times as many partitions leave room for that.
     """
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), source.count() // TASK_ROWS)
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), finer * source.count() // TASK_ROWS)
     return df.repartition(parts, *keys)
 
 

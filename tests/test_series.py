@@ -38,6 +38,22 @@ def test_a_gap_of_several_days_is_a_straight_line(spark):
     assert [(r["n_readings"], r["gap_hours"]) for r in found] == [(2, 0)] + [(0, 71)] * 71 + [(1, 0)]
 
 
+def test_hours_are_dealt_once(spark, monkeypatch):
+    """Also where a series has so many readings that it is reduced to its hours first."""
+    rows = [(ts(f"2024-01-{day:02} {hour:02}:{minute}"), station, 3, D(day * hour + int(minute)), 0)
+            for station, minutes in {1: ["05", "20", "50"], 2: ["10"], None: ["10"]}.items()
+            for day, hour in [(1, 5), (1, 7), (2, 0), (9, 23)] for minute in minutes]
+    frame = readings(spark, rows + rows[:1] + [(None, 1, 3, D(1), 0), (ts("2024-01-20 00:00"), 1, 3, None, 0)])
+    found = series.fill_hours(series.known_hours(frame))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Join")) == (1, 0)
+    monkeypatch.setattr(series, "TASK_ROWS", 5)
+    crowded = series.fill_hours(series.known_hours(frame))
+    # One shuffle reduces the crowded series; then each reading or hour is dealt once.
+    assert crowded._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert sorted(crowded.collect()) == sorted(found.collect()) and found.count() == 2 * (8 * 24 + 19)
+
+
 @pytest.mark.parametrize("scale", [1, 1000])
 def test_a_reading_at_the_limit_is_not_unusual(spark, scale):
     """Median 2, spread 1: the limit of 10 spreads lies at 12, whatever unit the values have."""
