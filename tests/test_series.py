@@ -5,6 +5,7 @@ import math
 import os
 from decimal import Decimal as D
 
+import pyarrow.compute as pc
 import pytest
 
 from airspark.functions.student import two_sided
@@ -83,6 +84,25 @@ def test_many_neighbours_at_one_place(spark):
     assert found == {c: ("2024-01", 96, c, pytest.approx((total - c) / 599), 599) for c in codes}
 
 
+def test_a_month_of_a_station_is_one_row_for_its_area(spark, monkeypatch):
+    """Hours at both ends of a month and a repeated one; a NULL code and a station without a place have no neighbours."""
+    places = stations(spark, [(c, "x", "y", D("37.5"), D(127)) for c in (1, 2, None)])
+    hours = ["2024-01-31 23:40", "2024-01-01 00:00", "2024-01-15 12:00", "2024-01-15 12:00", "2024-02-01 00:00"]
+    frame = readings(spark, [(ts(at), c, 3, D(c or 9), 0) for at in hours for c in (1, 2, 3, None)])
+    compare = lambda: sorted(tuple(r) for r in series.compare_neighbours(frame, places).collect())
+    assert compare() == [(a, 3, month, n, float(a), float(b), 1) for a, b in [(1, 2), (2, 1)] for month, n in [("2024-01", 3), ("2024-02", 1)]]
+
+    def rows_of_area(within_km):
+        return lambda rows: rows.select(["station_code", "item_code", "year_month"]).append_column(
+            "hours", pc.cast(pc.list_value_length(rows["hours"]), "int64")).append_column(
+            "station_mean", pc.cast(rows["station_code"], "double")).append_column(
+            "neighbour_mean", pc.cast(rows["station_code"], "double")).append_column("neighbours", rows["station_code"])
+
+    monkeypatch.setattr(series, "_compare_area", rows_of_area)
+    # A set, since stations near an area's edge are in several areas.
+    assert {r[:4] for r in compare()} == {(c, 3, month, n) for c in (1, 2) for month, n in [("2024-01", 3), ("2024-02", 1)]}
+
+
 def test_student_probabilities():
     for t in (0.0, 0.1, 1.0, 3.0, 50.0):
         assert math.isclose(two_sided(t, 1), 1 - 2 / math.pi * math.atan(t), abs_tol=1e-12)
